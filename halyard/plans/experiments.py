@@ -339,11 +339,11 @@ def latency_kde(events: DataFrame, points: int = 200) -> DataFrame:
     v = latency_values(events).select("variant", F.col("latency_ms").alias("x"))
     stats = v.groupBy("variant").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("x").alias("s"))
-    rng = v.agg(F.min("x").alias("lo"), F.max("x").alias("hi"))
-    # one row per variant: bounded by the number of variants
-    params = (stats.crossJoin(rng)
-              .select("variant", "n", "lo", "hi",
-                      (F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("h")))
+    # grid ends are fitted parameters: one row, brought to the driver
+    lo, hi = v.agg(F.min("x"), F.max("x")).first()
+    params = stats.select("variant", "n", F.lit(lo).cast("double").alias("lo"),
+                          F.lit(hi).cast("double").alias("hi"),
+                          (F.col("s") * F.pow(F.col("n"), F.lit(-0.2))).alias("h"))
     step = (F.col("hi") - F.col("lo")) / F.lit(points - 1)
     g = (v.join(F.broadcast(params), "variant")
          .select("variant", "x", "n", "h", "lo", "hi",

@@ -43,7 +43,7 @@ def _norm(v, digits: int = 6):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        if v == 0:
+        if abs(v) < 1e-9:
             return 0.0
         scale = 10 ** (digits - 1 - int(math.floor(math.log10(abs(v)))))
         return round(v * scale) / scale
@@ -58,13 +58,22 @@ def _norm(v, digits: int = 6):
     return v
 
 
+_TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "string",
+          "DATE": "date", "TIMESTAMP": "timestamp_ntz", "BOOLEAN": "boolean",
+          "VARCHAR[]": "array<string>", "BIGINT[]": "array<bigint>", "DOUBLE[]": "array<double>"}
+
+
 def rows_equal(spark_df, con, sql: str, digits: int = 6) -> None:
-    """Assert the Spark result equals the DuckDB result, ignoring row order."""
+    """Assert the Spark result equals the DuckDB result (names, types and
+    rows), ignoring row order."""
     got = spark_df.collect()
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
+    types = [_TYPES.get(str(d[1]), str(d[1])) for d in cur.description]
     want = cur.fetchall()
     assert list(spark_df.columns) == names, (spark_df.columns, names)
+    got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
+    assert got_types == types, (got_types, types)
     g = sorted((tuple(_norm(x, digits) for x in r) for r in got), key=repr)
     w = sorted((tuple(_norm(x, digits) for x in r) for r in want), key=repr)
     assert len(g) == len(w), (len(g), len(w))
