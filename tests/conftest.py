@@ -47,6 +47,8 @@ def _norm(v, digits: int = 6):
             return 0.0
         scale = 10 ** (digits - 1 - int(math.floor(math.log10(abs(v)))))
         return round(v * scale) / scale
+    if hasattr(v, "asDict"):
+        return _norm(v.asDict(), digits)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
@@ -54,7 +56,7 @@ def _norm(v, digits: int = 6):
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return _norm(v.asDict(), digits)
     return v
 
 
@@ -63,13 +65,37 @@ _TYPES = {"BIGINT": "bigint", "INTEGER": "int", "DOUBLE": "double", "VARCHAR": "
           "VARCHAR[]": "array<string>", "BIGINT[]": "array<bigint>", "DOUBLE[]": "array<double>"}
 
 
+def _spark_type(t: str) -> str:
+    """DuckDB type text → Spark simpleString, through lists and structs."""
+    t = t.strip()
+    if t.endswith("[]"):
+        return f"array<{_spark_type(t[:-2])}>"
+    if t.startswith("STRUCT(") and t.endswith(")"):
+        body, fields, depth, cur = t[7:-1], [], 0, ""
+        for ch in body:
+            if ch == "," and depth == 0:
+                fields.append(cur)
+                cur = ""
+                continue
+            depth += ch == "("
+            depth -= ch == ")"
+            cur += ch
+        fields.append(cur)
+        parts = []
+        for f in fields:
+            name, typ = f.strip().split(" ", 1)
+            parts.append(f"{name.strip(chr(34))}:{_spark_type(typ)}")
+        return "struct<" + ",".join(parts) + ">"
+    return _TYPES.get(t, t)
+
+
 def rows_equal(spark_df, con, sql: str, digits: int = 6) -> None:
     """Assert the Spark result equals the DuckDB result (names, types and
     rows), ignoring row order."""
     got = spark_df.collect()
     cur = con.execute(sql)
     names = [d[0] for d in cur.description]
-    types = [_TYPES.get(str(d[1]), str(d[1])) for d in cur.description]
+    types = [_spark_type(str(d[1])) for d in cur.description]
     want = cur.fetchall()
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
