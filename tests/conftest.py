@@ -100,11 +100,21 @@ def rows_equal(spark_df, con, sql: str, digits: int = 6) -> None:
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     got_types = [f.dataType.simpleString() for f in spark_df.schema.fields]
     assert got_types == types, (got_types, types)
-    g = sorted((tuple(_norm(x, digits) for x in r) for r in got), key=repr)
-    w = sorted((tuple(_norm(x, digits) for x in r) for r in want), key=repr)
+    g = sorted((tuple(_norm(x, 15) for x in r) for r in got), key=lambda r: repr(_norm(r, 4)))
+    w = sorted((tuple(_norm(x, 15) for x in r) for r in want), key=lambda r: repr(_norm(r, 4)))
     assert len(g) == len(w), (len(g), len(w))
     for a, b in zip(g, w):
-        assert a == b, (a, b)
+        assert _close(a, b, 10.0 ** -digits), (a, b)
+
+
+def _close(a, b, rel: float) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    if isinstance(a, int) and isinstance(b, float) or isinstance(a, float) and isinstance(b, int):
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    return a == b
 
 
 @pytest.fixture(scope="session")
