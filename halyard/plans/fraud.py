@@ -12,12 +12,16 @@ aggregate, combined map-side before the shuffle.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.operators.evaluation import classification_report, ranking_metrics
+from halyard.operators.isolation import fit_forest, score_forest
 from halyard.operators.ordered import DAY_US, micros, rows_before
+from halyard.operators.quantiles import exact_quantiles
+from halyard.session import workspace
 from halyard.sources.tables import read_table
 
 RISKY_SHOPS = ["QuickFix Garage"]
@@ -176,6 +180,51 @@ def flatten_events(events: DataFrame, event_type: str = "repair_estimate_added",
         F.col("metadata.estimated_cost").alias("estimated_cost"))
 
 
+ANOMALY_FEATURES = ["amount_ratio", "days_since_start", "recent_claims", "risky_shop"]
+
+
+def anomaly_scores_of(features: DataFrame, trees: int = 100, contamination: float = 0.1,
+                      seed: int = 42) -> DataFrame:
+    """Isolation-forest score per claim; the highest ``contamination``
+    share (scores above their exact quantile) is flagged."""
+    spark = features.sparkSession
+    path = workspace(spark, "claim_anomaly", uuid.uuid4().hex)
+    # the features feed three passes (sample, fit, score): write them once
+    features.select("claim_id", *[F.col(c).cast("double").alias(c) for c in ANOMALY_FEATURES]
+                    ).write.parquet(path + "/features")
+    x = spark.read.parquet(path + "/features")
+    forest = fit_forest(x, "claim_id", ANOMALY_FEATURES, trees=trees, seed=seed)
+    score_forest(x, "claim_id", ANOMALY_FEATURES, forest).write.parquet(path + "/scores")
+    scored = spark.read.parquet(path + "/scores")
+    q = exact_quantiles(scored, [], "anomaly_score", [1 - contamination], ["_q"]).first()
+    cut = q["_q"] if q else None
+    return scored.select("claim_id", "anomaly_score",
+                         (F.col("anomaly_score") > F.lit(cut)).alias("is_anomaly"))
+
+
+def hybrid_rescore(claims: DataFrame, rules: DataFrame, anomalies: DataFrame) -> DataFrame:
+    """rule + round(50 × anomaly), capped at 100, for every distinct claim
+    (0 for a missing part)."""
+    c = unique_claims(claims).select("claim_id")
+    j = c.join(rules.select("claim_id", "rule_score"), "claim_id", "left").join(
+        anomalies.select("claim_id", "anomaly_score"), "claim_id", "left")
+    rule = F.coalesce("rule_score", F.lit(0))
+    ml = F.coalesce(F.round(F.col("anomaly_score") * 50), F.lit(0)).cast("int")
+    return j.select("claim_id", rule.cast("int").alias("rule_score"), ml.alias("ml_score"),
+                    F.least(rule + ml, F.lit(100)).cast("int").alias("fraud_score"))
+
+
+def merge_scores(claims: DataFrame, scores: DataFrame) -> DataFrame:
+    """The claims table with its three score columns replaced by claim_id;
+    rows and other columns unchanged (repeated rows stay repeated)."""
+    s = scores.select("claim_id", *[F.col(c).alias("_n_" + c)
+                                    for c in ("rule_score", "ml_score", "fraud_score")])
+    j = claims.join(s, "claim_id", "left")
+    return j.select(*[F.coalesce("_n_" + c, F.col(c)).cast("int").alias(c)
+                      if c in ("rule_score", "ml_score", "fraud_score") else F.col(c)
+                      for c in claims.columns])
+
+
 # ------------------------------------------------------------- query entries
 
 def _four(spark: SparkSession, data_dir: str):
@@ -221,6 +270,23 @@ def claim_events_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten_events(read_table(spark, data_dir, "claim_events"))
 
 
+def claim_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return anomaly_scores_of(claim_features_of(*_four(spark, data_dir)))
+
+
+def hybrid_fraud_rescoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores for every claim, merged into a new version of the claims
+    table under the workspace; returns the scores."""
+    claims = read_table(spark, data_dir, "claims")
+    feats = claim_features_of(*_four(spark, data_dir))
+    scores = hybrid_rescore(claims, rule_scores(feats), anomaly_scores_of(feats))
+    path = workspace(spark, "claims_rescored", uuid.uuid4().hex)
+    scores.write.parquet(path + "/scores")
+    scores = spark.read.parquet(path + "/scores")
+    merge_scores(claims, scores).write.parquet(path + "/claims")
+    return scores
+
+
 # ------------------------------------------------- reference SQL (DuckDB)
 
 _CLAIMS_CTE = "c AS (SELECT DISTINCT ON (claim_id) * FROM claims)"
