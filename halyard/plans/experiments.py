@@ -395,6 +395,51 @@ def ingest_events(events: DataFrame, clean_path: str, quarantine_path: str) -> D
     return spark.read.parquet(clean_path).select(*CLEAN_EVENT_COLUMNS)
 
 
+# --------------------------------------------------------- metrics repair
+
+METRIC_NUMBERS = ["users", "impressions", "clicks", "latency_sum", "ctr", "avg_latency_ms"]
+
+
+def repair_metrics_of(text: DataFrame) -> DataFrame:
+    """Repair a hand-edited metrics table held as text: numbers coerced
+    (unreadable → 0), a zero ctr recomputed from clicks / impressions and a
+    zero mean latency from latency_sum / users; run ids derived (position
+    within the experiment by impressions, two rows per run) only when the
+    column is absent; rows without an experiment id are marked unusable and
+    get no status. Status per run uses the ctr as read, before filling."""
+    num = {c: F.expr(f"try_cast(trim(`{c}`) AS DOUBLE)") for c in METRIC_NUMBERS}
+    d = text.select("*", *[num[c].alias("_n_" + c) for c in METRIC_NUMBERS])
+    filled = {c: F.coalesce("_n_" + c, F.lit(0.0)) for c in METRIC_NUMBERS}
+    ctr = F.when((filled["ctr"] == 0) & (filled["impressions"] > 0),
+                 filled["clicks"] / filled["impressions"]).otherwise(filled["ctr"])
+    lat = F.when((filled["avg_latency_ms"] == 0) & (filled["users"] > 0),
+                 filled["latency_sum"] / filled["users"]).otherwise(filled["avg_latency_ms"])
+    d = d.withColumns({"_ctr_read": F.col("_n_ctr"), "_ctr": ctr, "_lat": lat,
+                       **{"_f_" + c: filled[c] for c in METRIC_NUMBERS}})
+    if "run_id" in text.columns:
+        d = d.withColumn("_run", F.expr("try_cast(trim(run_id) AS BIGINT)"))
+    else:
+        w = Window.partitionBy("experiment_id").orderBy("_f_impressions", "variant")
+        d = d.withColumn("_run", F.floor((F.row_number().over(w) - 1) / 2).cast("bigint") + 1)
+    v = F.lower(F.trim("variant"))
+    d = d.withColumn("_v", v)
+    runs = d.where(F.col("experiment_id").isNotNull()).groupBy("experiment_id", "_run").agg(
+        F.sort_array(F.collect_set("_v")).alias("_vs"),
+        F.bool_and(F.col("_ctr_read").isNotNull()).alias("_all_ctr"))
+    status = (F.when(F.col("_vs") == F.array(F.lit("control"), F.lit("treatment")),
+                     F.when(F.col("_all_ctr"), "FINALIZED").otherwise("RUNNING"))
+              .otherwise("INCOMPLETE"))
+    runs = runs.select("experiment_id", "_run", status.alias("status"))
+    out = d.join(runs, ["experiment_id", "_run"], "left")
+    usable = F.col("experiment_id").isNotNull()
+    return out.select(
+        "experiment_id", F.col("_run").alias("run_id"), F.col("_v").alias("variant"),
+        *[F.col("_f_" + c).cast("bigint").alias(c) for c in ("users", "impressions", "clicks")],
+        F.col("_f_latency_sum").alias("latency_sum"), F.col("_ctr").alias("ctr"),
+        F.col("_lat").alias("avg_latency_ms"), usable.alias("usable"),
+        F.when(usable, F.col("status")).alias("status"))
+
+
 # ------------------------------------------------------------- query entries
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,3 +59,21 @@ def test_conflicts_case_insensitive(spark):
     out = ex.assignment_conflicts_of(df).collect()
     assert [(r.user_id, r.n_variants, r.assignments, r.variants) for r in out] == [
         ("u1", 2, 2, ["control", "treatment"])]
+
+
+def test_repair_metrics(spark):
+    # made-up hand-edited metrics rows, all text
+    rows = [("e1", "control", " 100 ", "200", "20", "3000", "0", "0"),
+            ("e1", "Treatment", "100", "200", "30", "n/a", "0.15", "12.5"),
+            (None, "control", "5", "5", "1", "10", "0.2", "2")]
+    df = spark.createDataFrame(rows, "experiment_id string, variant string, users string, "
+                                     "impressions string, clicks string, latency_sum string, "
+                                     "ctr string, avg_latency_ms string")
+    out = {(r.experiment_id, r.variant): r for r in ex.repair_metrics_of(df).collect()}
+    c = out[("e1", "control")]
+    assert c.users == 100 and c.ctr == pytest.approx(0.1) and c.avg_latency_ms == 30.0
+    t = out[("e1", "treatment")]
+    assert t.latency_sum == 0.0 and t.ctr == 0.15 and t.run_id == 1 and c.run_id == 1
+    assert c.status == "FINALIZED" and c.usable
+    bad = out[(None, "control")]
+    assert not bad.usable and bad.status is None
