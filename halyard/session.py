@@ -35,13 +35,17 @@ def build_session(master: str = "local[*]", app: str = "halyard",
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir``).
 
-    A cluster names this folder; only where it is unset (a local run or a
-    test) is a private folder created and registered for the session.
+    A cluster names this folder; only a local-mode session without one (a
+    laptop run or a test) gets a private folder. On a cluster an unset
+    folder is an error, since a machine-local folder would not survive the
+    loss of an executor.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current is None:
         configured = sc.getConf().get("spark.checkpoint.dir", None)
+        if not configured and not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         sc.setCheckpointDir(configured or tempfile.mkdtemp(prefix="halyard-ckpt-"))
         current = sc.getCheckpointDir()
     return current.rstrip("/")
