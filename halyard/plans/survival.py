@@ -44,35 +44,56 @@ def survival_rows(spark: SparkSession, data_dir: str, cutoff: _dt.date = CUTOFF)
 
 
 def _duration_sums(rows: DataFrame, beta: np.ndarray) -> dict[str, np.ndarray]:
+    """Per distinct duration: Σr, Σr·x, Σr·x·xᵀ over all rows and over
+    events, the event count and Σx over events. Each task folds its rows
+    with numpy (β travels with the function, so no code is regenerated per
+    step) and emits one long row per (duration, statistic); Spark sums them
+    by key."""
     p = len(beta)
-    x = [F.col("x")[i] for i in range(p)]
-    r = F.exp(sum((F.lit(float(beta[i])) * x[i] for i in range(p)), F.lit(0.0)))
-    ev = F.col("event") == 1
-    aggs = [F.sum(r).alias("s0"), F.sum(F.when(ev, r)).alias("d0"),
-            F.sum(F.col("event")).alias("d")]
-    for i in range(p):
-        aggs += [F.sum(r * x[i]).alias(f"s1_{i}"), F.sum(F.when(ev, r * x[i])).alias(f"d1_{i}"),
-                 F.sum(F.when(ev, x[i])).alias(f"e1_{i}")]
-        for j in range(i, p):
-            aggs += [F.sum(r * x[i] * x[j]).alias(f"s2_{i}_{j}"),
-                     F.sum(F.when(ev, r * x[i] * x[j])).alias(f"d2_{i}_{j}")]
-    rows_ = rows.groupBy("duration").agg(*aggs).orderBy(F.col("duration").desc()).collect()
-    n = len(rows_)
-    out = {"duration": np.array([q["duration"] for q in rows_]),
-           "s0": np.array([q["s0"] for q in rows_], float),
-           "d0": np.array([q["d0"] or 0.0 for q in rows_], float),
-           "d": np.array([q["d"] or 0 for q in rows_], float),
-           "s1": np.zeros((n, p)), "d1": np.zeros((n, p)), "e1": np.zeros((n, p)),
-           "s2": np.zeros((n, p, p)), "d2": np.zeros((n, p, p))}
-    for k, q in enumerate(rows_):
-        for i in range(p):
-            out["s1"][k, i] = q[f"s1_{i}"]
-            out["d1"][k, i] = q[f"d1_{i}"] or 0.0
-            out["e1"][k, i] = q[f"e1_{i}"] or 0.0
-            for j in range(i, p):
-                out["s2"][k, i, j] = out["s2"][k, j, i] = q[f"s2_{i}_{j}"]
-                v = q[f"d2_{i}_{j}"] or 0.0
-                out["d2"][k, i, j] = out["d2"][k, j, i] = v
+    b = np.asarray(beta, dtype=float).copy()
+    width = 3 + 3 * p + 2 * p * p
+
+    def fold(batches):
+        import pandas as pd
+        acc: dict[int, np.ndarray] = {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            X = np.vstack(pdf["x"].to_numpy()).astype(float)
+            ev = pdf["event"].to_numpy(dtype=float)
+            r = np.exp(X @ b)
+            xx = (X[:, :, None] * X[:, None, :]).reshape(len(X), p * p)
+            stats = np.hstack([r[:, None], (r * ev)[:, None], ev[:, None], r[:, None] * X,
+                               (r * ev)[:, None] * X, ev[:, None] * X, r[:, None] * xx,
+                               (r * ev)[:, None] * xx])
+            dur = pdf["duration"].to_numpy()
+            keys, inv = np.unique(dur, return_inverse=True)
+            sums = np.zeros((len(keys), width))
+            np.add.at(sums, inv, stats)
+            for k, row in zip(keys, sums):
+                acc[int(k)] = acc.get(int(k), 0) + row
+        if acc:
+            ks = np.array(list(acc.keys()))
+            vals = np.vstack(list(acc.values()))
+            yield pd.DataFrame({"duration": np.repeat(ks, width),
+                                "k": np.tile(np.arange(width), len(ks)),
+                                "v": vals.ravel()})
+
+    long = rows.select("duration", "event", "x").mapInPandas(
+        fold, "duration long, k int, v double")
+    got = long.groupBy("duration", "k").agg(F.sum("v").alias("v")).collect()
+    durs = sorted({r["duration"] for r in got}, reverse=True)
+    pos = {d: i for i, d in enumerate(durs)}
+    M = np.zeros((len(durs), width))
+    for r in got:
+        M[pos[r["duration"]], r["k"]] = r["v"]
+    n = len(durs)
+    o = 3
+    out = {"duration": np.array(durs), "s0": M[:, 0], "d0": M[:, 1], "d": M[:, 2],
+           "s1": M[:, o:o + p], "d1": M[:, o + p:o + 2 * p], "e1": M[:, o + 2 * p:o + 3 * p]}
+    o += 3 * p
+    out["s2"] = M[:, o:o + p * p].reshape(n, p, p)
+    out["d2"] = M[:, o + p * p:o + 2 * p * p].reshape(n, p, p)
     return out
 
 
