@@ -62,17 +62,19 @@ def text_steps(batches: Iterator[pa.RecordBatch], text: str = "text",
             row = end
 
 
-def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, bounds: np.ndarray,
+               separator: np.ndarray = _IS_SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and where each text's words start
-    in those lists (one more entry marks the end)."""
-    solid = np.concatenate(([False], ~_IS_SPACE[data], [False]))
-    edge = solid[1:] != solid[:-1]
+    in those lists (one more entry marks the end). ``separator`` says for each
+    of the 256 byte values whether it parts words."""
+    solid = np.zeros(len(data) + 2, bool)
+    np.logical_not(separator[data], out=solid[1:-1])
+    edge = np.flatnonzero(solid[1:] != solid[:-1])
+    starts, ends = edge[::2], edge[1::2]
     # a word never runs over the border of two texts
     inner = bounds[1:-1]
     inner = np.unique(inner[(inner > 0) & (inner < len(data))])
     joined = inner[solid[inner] & solid[inner + 1]]
-    starts = np.flatnonzero(edge & ~solid[:-1])
-    ends = np.flatnonzero(edge & solid[:-1])
     if len(joined):
         starts = np.sort(np.concatenate((starts, joined)))
         ends = np.sort(np.concatenate((ends, joined)))
@@ -82,15 +84,7 @@ def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nda
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
                 lower: bool = False) -> np.ndarray:
     """A 64-bit hash of each word; ``lower`` ignores the case of A to Z."""
-    if not len(starts):
-        return np.zeros(0, np.uint64)
-    lengths = ends - starts
-    powers = np.cumprod(np.concatenate(([np.uint64(1)], np.full(int(lengths.max()) - 1, _STEP))))
-    inside = np.repeat(np.arange(len(starts)), lengths)
-    place = np.arange(len(inside)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    at = place + starts[inside]
-    codes = (_LOWER_CODES if lower else _BYTE_CODES)[data[at]] * powers[place]
-    return mix(np.add.reduceat(codes, np.cumsum(lengths) - lengths) + lengths.astype(np.uint64))
+    return span_hashes(running_hash((_LOWER_CODES if lower else _BYTE_CODES)[data]), starts, ends)
 
 
 def byte_codes(data: np.ndarray) -> np.ndarray:
