@@ -111,7 +111,7 @@ def score_quality(documents: DataFrame, labels: DataFrame, held_out: Column) ->
     moments = train.select("label", F.posexplode("stats")).groupBy("pos").agg(
         F.avg("col"), F.stddev_pop("col"), F.avg("label")).orderBy("pos").collect()
     share = moments[0][3] if moments else 0.5
-    if not 0 < share < 1:
+    if not moments or not 0 < share < 1:
         return stats.select("doc_id", "held_out", F.lit(float(share)).alias("score"))
     mean = np.array([r[1] for r in moments])
     spread = np.maximum([r[2] for r in moments], 1e-6)
