@@ -120,7 +120,9 @@ def simple_regression(d: DataFrame, x: str, y: str, by: list[str],
     slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
     g = g.withColumn("slope", slope).withColumn(
         "intercept", F.col("my") - F.col("slope") * F.col("mx"))
-    sse = F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0))
+    # greatest() skips nulls, and a constant x has no line
+    sse = F.when(F.col("slope").isNotNull(),
+                 F.greatest(F.col("syy") - F.col("slope") * F.col("sxy"), F.lit(0.0)))
     return g.select(
         *by, F.col("n").cast("bigint"), "slope", "intercept",
         F.when(F.col("syy") > 0, 1 - sse / F.col("syy")).alias("r2"),
@@ -354,7 +356,7 @@ g AS (SELECT campaign, platform, regr_count(conversions, clicks) AS n, regr_sxx(
              regr_avgx(conversions, clicks) AS mx, regr_avgy(conversions, clicks) AS my
       FROM d GROUP BY campaign, platform HAVING regr_count(conversions, clicks) >= 2),
 s AS (SELECT *, CASE WHEN sxx > 0 THEN sxy / sxx END AS slope FROM g),
-i AS (SELECT *, my - slope * mx AS intercept, greatest(syy - slope * sxy, 0.0) AS sse FROM s)
+i AS (SELECT *, my - slope * mx AS intercept, CASE WHEN slope IS NOT NULL THEN greatest(syy - slope * sxy, 0.0) END AS sse FROM s)
 SELECT campaign, platform, CAST(n AS BIGINT) AS n, slope, intercept,
        CASE WHEN syy > 0 THEN 1 - sse / syy END AS r2, sse / n AS mse,
        intercept + slope * 50 AS pred_50, intercept + slope * 100 AS pred_100

@@ -11,13 +11,12 @@ the Parquet scan, so nothing dated after the cutoff is read for features.
 from __future__ import annotations
 
 import datetime as _dt
-import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halyard.operators.quantiles import exact_quantiles
-from halyard.session import workspace
+from halyard.session import fresh_path
 from halyard.sources.tables import read_table
 
 CUTOFF = _dt.date(2024, 6, 30)
@@ -142,10 +141,8 @@ def _tables(spark: SparkSession, data_dir: str):
 def build_churn_table(spark: SparkSession, data_dir: str, cutoff: _dt.date = CUTOFF,
                       out_path: str | None = None) -> DataFrame:
     """Write the churn table for a cutoff once and return it read back."""
-    digest = hashlib.md5(data_dir.encode()).hexdigest()[:12]
-    out_path = out_path or workspace(spark, "churn_table", cutoff.isoformat(), digest)
-    churn_dataset_of(*_tables(spark, data_dir), cutoff=cutoff).write.mode(
-        "overwrite").parquet(out_path)
+    out_path = out_path or fresh_path(spark, "churn_table", cutoff.isoformat())
+    churn_dataset_of(*_tables(spark, data_dir), cutoff=cutoff).write.parquet(out_path)
     return spark.read.parquet(out_path)
 
 
@@ -207,8 +204,8 @@ def encoded_numeric(table: DataFrame) -> tuple[DataFrame, list[str]]:
         levels = sorted(r[0] for r in table.select(c).where(F.col(c).isNotNull())
                         .distinct().collect())
         m = F.create_map(*[x for i, lv in enumerate(levels) for x in (F.lit(lv), F.lit(i))])
-        out = out.withColumn(c + "_code", F.element_at(m, F.col(c)).cast("double"))
-    cols = NUMERIC_FEATURES + ["churn_30d"] + [c + "_code" for c in CATEGORICAL_FEATURES]
+        out = out.withColumn(c, F.element_at(m, F.col(c)).cast("double"))
+    cols = NUMERIC_FEATURES + ["churn_30d"] + CATEGORICAL_FEATURES
     return out, cols
 
 
@@ -395,14 +392,14 @@ SELECT feature, level, CAST(n AS BIGINT) AS n, p AS churn_rate,
 FROM g"""
 
 _ENCODED_CTE = f"""t AS ({CHURN_TABLE_SQL}),
-enc AS (SELECT *,
+enc AS (SELECT * REPLACE (
   CAST((SELECT count(DISTINCT plan_type) FROM t t2 WHERE t2.plan_type < t.plan_type) AS DOUBLE)
-    * CASE WHEN plan_type IS NULL THEN NULL ELSE 1 END AS plan_type_code,
+    * CASE WHEN plan_type IS NULL THEN NULL ELSE 1 END AS plan_type,
   CAST((SELECT count(DISTINCT billing_cycle) FROM t t2 WHERE t2.billing_cycle < t.billing_cycle) AS DOUBLE)
-    * CASE WHEN billing_cycle IS NULL THEN NULL ELSE 1 END AS billing_cycle_code
+    * CASE WHEN billing_cycle IS NULL THEN NULL ELSE 1 END AS billing_cycle)
   FROM t)"""
 
-_CORR_COLS = sorted(NUMERIC_FEATURES + ["churn_30d", "plan_type_code", "billing_cycle_code"])
+_CORR_COLS = sorted(NUMERIC_FEATURES + ["churn_30d", *CATEGORICAL_FEATURES])
 
 
 def _corr_sql(a: str, b: str) -> str:

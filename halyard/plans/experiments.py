@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from halyard.functions.stats import (
     cohens_h_sql, normal_sf_sql, required_n_sql, z_quantile,
 )
-from halyard.session import fresh_path, workspace
+from halyard.session import fresh_path
 from halyard.sources.tables import read_table
 
 EVENT_TYPES = ["variant_assignment", "model_inference", "user_response"]
@@ -450,9 +450,10 @@ def experiment_metrics_build(spark: SparkSession, data_dir: str,
                              out_dir: str | None = None) -> DataFrame:
     """Write the per-variant metrics table and the conflicting assignments.
 
-    Both outputs replace what a previous run wrote.
+    Each run writes into a new folder unless ``out_dir`` names one, in which
+    both outputs replace what a previous run wrote.
     """
-    out_dir = out_dir or workspace(spark, "experiments")
+    out_dir = out_dir or fresh_path(spark, "experiments")
     events = _events(spark, data_dir)
     assignment_conflicts_of(events).write.mode("overwrite").parquet(
         f"{out_dir}/assignment_conflicts")
@@ -502,6 +503,30 @@ def guarded_decision(spark: SparkSession, data_dir: str,
                                    "final_decision", "guard")
 
 
+def lift_timeline(events: DataFrame) -> DataFrame:
+    """Per experiment and day with responses: users, clicks and click rate of
+    both variants from the start to that day's end, and the absolute lift."""
+    arms = ("control", "treatment")
+    rows = (normalise_events(events.where((F.col("event_type") == "user_response") & F.col("timestamp").isNotNull()))
+            .where(F.col("variant").isin(*arms)).withColumn("day", F.to_date("timestamp")))
+    # a user counts from the first day on
+    users = (rows.groupBy("experiment_id", "variant", "user_id").agg(F.min("day").alias("day"))
+             .groupBy("experiment_id", "day").agg(*[F.count_if(F.col("variant") == a).alias(f"u_{a}") for a in arms]))
+    days = rows.groupBy("experiment_id", "day").agg(*[
+        F.coalesce(F.sum(F.when(F.col("variant") == a, F.col("clicked"))), F.lit(0)).alias(f"c_{a}") for a in arms])
+    w = Window.partitionBy("experiment_id").orderBy("day")  # one row per day
+    total = lambda c: F.coalesce(F.sum(c).over(w), F.lit(0)).cast("bigint")
+    out = days.join(users, ["experiment_id", "day"], "left").select(
+        "experiment_id", "day", *[total(f"u_{a}").alias(f"users_{a}") for a in arms],
+        *[total(f"c_{a}").alias(f"clicks_{a}") for a in arms])
+    rate = lambda a: F.col(f"clicks_{a}") / F.nullif(F.col(f"users_{a}"), F.lit(0))
+    return out.select("*", *[rate(a).alias(f"ctr_{a}") for a in arms], (rate("treatment") - rate("control")).alias("abs_lift"))
+
+
+def experiment_lift_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lift_timeline(_events(spark, data_dir))
+
+
 def experiment_alerts(spark: SparkSession, data_dir: str,
                       ledger_path: str | None = None) -> DataFrame:
     return alerts_of(guard_runs(experiment_run_ledger(spark, data_dir, ledger_path)))
@@ -509,7 +534,7 @@ def experiment_alerts(spark: SparkSession, data_dir: str,
 
 def exp_events_ingest(spark: SparkSession, data_dir: str,
                       out_dir: str | None = None) -> DataFrame:
-    out_dir = out_dir or workspace(spark, "exp_events_ingest")
+    out_dir = out_dir or fresh_path(spark, "exp_events_ingest")
     return ingest_events(_events(spark, data_dir), f"{out_dir}/clean",
                          f"{out_dir}/quarantine")
 
@@ -688,3 +713,16 @@ r AS (SELECT *, CASE
 SELECT DISTINCT event_id, event_type, timestamp, CAST(timestamp AS DATE) AS event_date,
        user_id, experiment_id, variant, model_version, prediction_score, latency_ms, clicked
 FROM r WHERE reason IS NULL"""
+
+LIFT_TIMELINE_SQL = """WITH r AS (
+  SELECT DISTINCT experiment_id, event_id, lower(trim(variant)) AS variant, user_id, clicked, CAST(timestamp AS DATE) AS day
+  FROM exp_events WHERE event_type = 'user_response' AND timestamp IS NOT NULL AND lower(trim(variant)) IN ('control', 'treatment')),
+t AS (SELECT d.experiment_id, d.day,
+  count(DISTINCT user_id) FILTER (variant = 'control') AS users_control,
+  count(DISTINCT user_id) FILTER (variant = 'treatment') AS users_treatment,
+  CAST(coalesce(sum(clicked) FILTER (variant = 'control'), 0) AS BIGINT) AS clicks_control,
+  CAST(coalesce(sum(clicked) FILTER (variant = 'treatment'), 0) AS BIGINT) AS clicks_treatment
+  FROM (SELECT DISTINCT experiment_id, day FROM r) d JOIN r ON r.experiment_id = d.experiment_id AND r.day <= d.day
+  GROUP BY ALL)
+SELECT *, clicks_control / nullif(users_control, 0) AS ctr_control, clicks_treatment / nullif(users_treatment, 0) AS ctr_treatment,
+  clicks_treatment / nullif(users_treatment, 0) - clicks_control / nullif(users_control, 0) AS abs_lift FROM t"""

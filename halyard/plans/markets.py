@@ -183,7 +183,7 @@ def forecast_summary_of(prices: DataFrame, forecasts: DataFrame,
 # ---------------------------------------------------------------- portfolios
 
 def portfolio_stats(weights: DataFrame, mu: DataFrame, cov: DataFrame,
-                    risk_free: float = 0.0) -> DataFrame:
+                    risk_free: float = 0.01) -> DataFrame:
     """Per portfolio id: return w·μ, volatility sqrt(wᵀΣw) and Sharpe ratio
     (0 at zero volatility). ``weights`` is (portfolio, ticker, weight);
     missing covariances count as 0. Pure joins and aggregates."""
@@ -225,7 +225,7 @@ def candidate_weights(spark: SparkSession, tickers: DataFrame, n: int, seed: int
 
 
 def best_portfolio_of(spark: SparkSession, mu: DataFrame, cov: DataFrame, n: int = 5000,
-                      risk_free: float = 0.0, seed: int = 42) -> DataFrame:
+                      risk_free: float = 0.01, seed: int = 42) -> DataFrame:
     """Highest Sharpe ratio among n random candidates; the lowest candidate
     id wins ties. Weights are returned as a ticker → weight map."""
     tickers = mu.select("ticker").distinct()

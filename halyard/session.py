@@ -68,8 +68,8 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return workspace(spark, *parts, uuid.uuid4().hex)
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint into the shared folder, so a lost executor
-    recomputes from stored data rather than the whole plan."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there; any other storage error is raised,
+    so that a failing store is never taken for an empty one."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)

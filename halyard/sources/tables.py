@@ -58,12 +58,22 @@ SCHEMAS: dict[str, StructType] = {
         ("date", DT), ("platform", S), ("campaign", S), ("views", L), ("clicks", L),
         ("conversions", L), ("ad_cost", D)),
     "ticker_prices": _schema(("ticker", S), ("date", DT), ("close", D)),
+    "passengers": _schema(
+        ("passenger_id", L), ("name", S), ("pclass", I), ("sex", S), ("age", D), ("sibsp", L),
+        ("parch", L), ("fare", D), ("cabin", S), ("embarked", S), ("survived", I)),
+    "product_specs": _schema(
+        ("product_id", L), ("company", S), ("product", S), ("type_name", S), ("screen", S),
+        ("cpu", S), ("ram", S), ("memory", S), ("gpu", S), ("op_sys", S), ("weight", S),
+        ("price", D)),
+    "movies": _schema(("movie_id", L), ("title", S), ("overview", S), ("genres", S),
+                      ("keywords", S)),
+    "credits": _schema(("movie_id", L), ("cast", S), ("crew", S)),
     "embeddings": _schema(("vec_id", L), ("embedding", ArrayType(FloatType())),
                           ("label", I)),
     "pages": _schema(("page_id", L), ("url", S), ("html", S)),
 }
 
-#: The twelve raw tables of the domain jobs, in a fixed order.
+#: The twelve tables that the profiling jobs cover, in a fixed order.
 DOMAIN_TABLES = ["exp_events", "subscriptions", "usage_log", "payments",
                  "support_tickets", "vehicles", "policies", "claims",
                  "claim_events", "news_corpus", "campaign_days", "ticker_prices"]

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.plans.fraud import claim_features_of, reference_failures, rule_scores
+from halyard.session import path_exists
 from halyard.sources.tables import SCHEMAS
 
 
@@ -24,10 +25,9 @@ def _write(df: DataFrame, path: str) -> None:
 
 
 def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-    except Exception:  # nothing received yet
+    if not path_exists(spark, path):  # nothing received yet
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
 def claim_batch_writer(out: str, policies: DataFrame, vehicles: DataFrame, events: DataFrame):

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.plans.experiments import run_decision_of, with_ratios
+from halyard.session import path_exists
 from halyard.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -77,10 +78,9 @@ def _deltas(batch: DataFrame) -> DataFrame:
 
 
 def _previous(spark: SparkSession, snapshots: str, batch_id: int) -> DataFrame | None:
-    try:
-        snap = spark.read.parquet(snapshots)
-    except Exception:  # no snapshot written yet
+    if not path_exists(spark, snapshots):  # no snapshot written yet
         return None
+    snap = spark.read.parquet(snapshots)
     last = snap.where(F.col("batch_id") < batch_id).agg(F.max("batch_id")).first()[0]
     if last is None:
         return None

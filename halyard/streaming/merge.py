@@ -9,16 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from halyard.session import path_exists
+
 
 def merge_insert_new(spark: SparkSession, target: str, batch: DataFrame, key: str) -> int:
     """Append the batch rows whose key is not yet in ``target``; returns
     the number of rows inserted."""
     new = batch.dropDuplicates([key])
-    try:
-        keys = spark.read.parquet(target).select(key)
-        new = new.join(keys, key, "left_anti")
-    except Exception:  # the target does not exist yet: everything is new
-        pass
+    if path_exists(spark, target):
+        new = new.join(spark.read.parquet(target).select(key), key, "left_anti")
     new = new.persist()
     try:
         n = new.count()

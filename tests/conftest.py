@@ -14,7 +14,7 @@ import duckdb
 import pytest
 
 from halyard.session import build_session
-from halyard.sources.tables import DOMAIN_TABLES, table_path
+from halyard.sources.tables import SCHEMAS, table_path
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 SMALL = os.path.join(DATA_ROOT, "sf0.001")
@@ -32,7 +32,7 @@ def spark():
 def duck_for(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in DOMAIN_TABLES + ["embeddings", "pages"]:
+    for name in SCHEMAS:
         path = table_path(data_dir, name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
