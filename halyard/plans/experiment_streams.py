@@ -10,6 +10,7 @@ existing checkpoint when given one.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -33,9 +34,12 @@ def incremental_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFr
     return latest_snapshot(spark, snaps).select(*SNAPSHOT_COLUMNS)
 
 
-def late_event_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def strict_totals(spark: SparkSession, deliveries: Iterable[str]) -> DataFrame:
+    """Totals under the strict late policy, one batch for each folder of
+    event files in ``deliveries``, as they arrive."""
     snaps, ckpt, _ = _dirs(spark, "experiment_totals_strict")
-    run_totals_stream(spark, data_dir, snaps, ckpt, file_glob=EVENT_FILE, policy="strict")
+    for folder in deliveries:
+        run_totals_stream(spark, folder, snaps, ckpt, policy="strict")
     return latest_snapshot(spark, snaps).select(*SNAPSHOT_COLUMNS, "run_id", "batch_max_ts")
 
 

@@ -24,6 +24,7 @@ from halyard.session import path_exists
 from halyard.sources.tables import SCHEMAS
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+USERS = "experiment_id string, variant string, user_id string, timestamp timestamp_ntz, batch_id long"
 TOTALS = ["users", "impressions", "clicks", "latency_sum"]
 
 
@@ -64,6 +65,30 @@ def unique_rows(stream: DataFrame) -> DataFrame:
     return events.unionByName(assigns)
 
 
+def _strict_rows(batch: DataFrame, mark, users: str, batch_id: int) -> DataFrame:
+    """The batch's rows after ``mark``, tagged as in :func:`unique_rows`.
+
+    Late rows go before repeats are removed, so that a user whose first row
+    was late still counts later. Repeats of an event share its timestamp and
+    are late in any later batch; users counted so far are kept in ``users``,
+    one partition per batch."""
+    spark = batch.sparkSession
+    rows = batch if mark is None else batch.where(F.col("timestamp") > F.lit(mark))
+    key = ["experiment_id", "variant", "user_id"]
+    named = rows.withColumn("variant", F.lower(F.trim("variant"))).where(
+        "event_type = 'variant_assignment' and timestamp is not null")
+    new = named.groupBy(*key).agg(F.min("timestamp").alias("timestamp"))
+    if path_exists(spark, users):
+        new = new.join(spark.read.schema(USERS).parquet(users).where(F.col("batch_id") < batch_id), key, "left_anti")
+    (new.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(users))
+    written = spark.read.schema(USERS).parquet(users).where(F.col("batch_id") == batch_id)
+    assigned = written.select("experiment_id", "variant", F.lit("variant_assignment").alias("event_type"), "timestamp",
+                              F.lit(None).cast("int").alias("clicked"), F.lit(None).cast("double").alias("latency_ms"),
+                              F.lit(True).alias("_assign"))
+    return unique_rows(rows).where("not _assign").unionByName(assigned)
+
+
 def _deltas(batch: DataFrame) -> DataFrame:
     t = F.col("event_type")
     ev = ~F.col("_assign")
@@ -96,10 +121,9 @@ def make_batch_writer(snapshots: str, policy: str = "count", decisions: str | No
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         prev = _previous(spark, snapshots, batch_id)
-        if policy == "strict" and prev is not None:
-            mark = prev.agg(F.max("batch_max_ts")).first()[0]
-            if mark is not None:
-                batch = batch.where(F.col("timestamp") > F.lit(mark))
+        if policy == "strict":
+            mark = None if prev is None else prev.agg(F.max("batch_max_ts")).first()[0]
+            batch = _strict_rows(batch, mark, snapshots + "_users", batch_id)
         batch = batch.persist()
         try:
             if batch.isEmpty():
@@ -143,7 +167,8 @@ def run_totals_stream(spark: SparkSession, source: str, snapshots: str, checkpoi
     """Process everything available in ``source`` and stop; a later call
     with the same checkpoint continues with files not yet read."""
     _use_rocksdb(spark)
-    q = (unique_rows(event_stream(spark, source, max_files, file_glob)).writeStream
+    stream = event_stream(spark, source, max_files, file_glob)
+    q = ((stream if policy == "strict" else unique_rows(stream)).writeStream
          .foreachBatch(make_batch_writer(snapshots, policy, decisions))
          .option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())

@@ -47,3 +47,31 @@ def test_strict_policy_drops_rows_at_or_before_mark(spark, tmp_path):
     run_totals_stream(spark, src + "/*", snaps, ckpt, policy="strict", max_files=1)
     r = latest_snapshot(spark, snaps).where(F.col("variant") == "control").first()
     assert r.impressions == 2 and r.clicks == 1
+
+
+def test_strict_policy_counts_a_user_whose_first_row_was_late(spark, tmp_path):
+    import datetime as dt
+    schema = ("event_id string, event_type string, timestamp timestamp_ntz, user_id string, "
+              "experiment_id string, variant string, model_version string, "
+              "prediction_score double, latency_ms double, clicked int")
+    t = dt.datetime(2024, 3, 1, 12)
+    # made-up assignments: u2 first comes late, then in time and once more
+    batches = [[("1", "u1", 0)], [("2", "u2", -5), ("3", "u3", 5)], [("4", "u2", 9), ("5", "u2", 10), ("6", "u3", 11)]]
+    for i, rows in enumerate(batches):
+        spark.createDataFrame([(e, "variant_assignment", t + dt.timedelta(seconds=s), u, "e", " Control", "m", None, None, None)
+                               for e, u, s in rows], schema).write.parquet(str(tmp_path / "src" / str(i)))
+        run_totals_stream(spark, str(tmp_path / "src" / "*"), str(tmp_path / "snap"), str(tmp_path / "ckpt"), policy="strict")
+    assert latest_snapshot(spark, str(tmp_path / "snap")).first().users == 3
+
+
+def test_merge_stops_if_the_target_cannot_be_read(spark, tmp_path):
+    import pytest
+
+    from halyard.streaming.merge import merge_insert_new
+    target = str(tmp_path / "table")
+    rows = spark.range(5)
+    assert merge_insert_new(spark, target, rows, "id") == 5 and merge_insert_new(spark, target, rows, "id") == 0
+    for part in (tmp_path / "table").glob("part-*"):  # files damaged for this test
+        part.write_bytes(b"not a table")
+    with pytest.raises(Exception):
+        merge_insert_new(spark, target, rows, "id")
