@@ -24,6 +24,8 @@ from halyard.sources.tables import read_table
 COVARIATES = [c for c in NUMERIC_FEATURES if c != "tenure_days"]
 PENALIZER = 0.1
 HORIZONS = (30, 60, 90)
+#: Tied events of a duration whose terms are added one by one.
+FIRST = 64
 
 
 def survival_rows(spark: SparkSession, data_dir: str, cutoff: _dt.date = CUTOFF) -> DataFrame:
@@ -97,29 +99,45 @@ def _duration_sums(rows: DataFrame, beta: np.ndarray) -> dict[str, np.ndarray]:
     return out
 
 
+def tie_sums(total: np.ndarray, tied: np.ndarray, events: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Σ log φ, Σ 1/φ and Σ 1/φ² over φ = total − m/events · tied, m < events.
+
+    The ``FIRST`` smallest terms are added one by one, the others by the
+    Euler–Maclaurin formula, so the work does not grow with the events."""
+    step, low = tied / events, np.maximum(total - tied, 0)
+    nth = np.arange(1, FIRST + 1)
+    phi = np.where(nth <= events[:, None], low[:, None] + nth * step[:, None], np.inf)
+    logs = np.log(np.where(np.isinf(phi), 1, phi)).sum(axis=1)
+    ones, squares = (1 / phi).sum(axis=1), (1 / phi ** 2).sum(axis=1)
+    many = events > FIRST
+    n, h, a, b = events[many] - FIRST, step[many], low[many] + FIRST * step[many], total[many]
+    x = n * h / a
+    logs[many] += (n * np.log(a) + a / h * ((1 + x) * np.log1p(x) - x) + np.log1p(x) / 2
+                   + (h / b - h / a) / 12 - (h ** 3 / b ** 3 - h ** 3 / a ** 3) / 360)
+    ones[many] += (np.log1p(x) / h + (1 / b - 1 / a) / 2
+                   - (h / b ** 2 - h / a ** 2) / 12 + (h ** 3 / b ** 4 - h ** 3 / a ** 4) / 120)
+    squares[many] += (n / (a * b) + (1 / b ** 2 - 1 / a ** 2) / 2
+                      - (h / b ** 3 - h / a ** 3) / 6 + (h ** 3 / b ** 5 - h ** 3 / a ** 5) / 30)
+    return logs, ones, squares
+
+
 def _efron(sums: dict, beta: np.ndarray, penalizer: float):
     """Penalised log partial likelihood, gradient and information."""
     # risk sets: durations ≥ t, so cumulate from the longest duration down
-    S0 = np.cumsum(sums["s0"])
-    S1 = np.cumsum(sums["s1"], axis=0)
-    S2 = np.cumsum(sums["s2"], axis=0)
-    p = len(beta)
-    ll, grad, info = 0.0, np.zeros(p), np.zeros((p, p))
-    for k in np.flatnonzero(sums["d"] > 0):
-        d = int(sums["d"][k])
-        ll += float(sums["e1"][k] @ beta)
-        grad += sums["e1"][k]
-        for m in range(d):
-            f = m / d
-            phi = S0[k] - f * sums["d0"][k]
-            mu = (S1[k] - f * sums["d1"][k]) / phi
-            sec = (S2[k] - f * sums["d2"][k]) / phi
-            ll -= np.log(phi)
-            grad -= mu
-            info += sec - np.outer(mu, mu)
-    ll -= penalizer * 0.5 * float(beta @ beta)
-    grad -= penalizer * beta
-    info += penalizer * np.eye(p)
+    at = sums["d"] > 0
+    S0, S1, S2 = (np.cumsum(sums[k], axis=0)[at] for k in ("s0", "s1", "s2"))
+    d, d0, d1, d2 = (sums[k][at] for k in ("d", "d0", "d1", "d2"))
+    logs, ones, squares = tie_sums(S0, d0, d)
+    # with f = m/d, f·d0 = S0 − φ turns sums of f/φ, f/φ² and f²/φ² into the three above
+    f_ones = (S0 * ones - d) / d0
+    f_squares = (S0 * squares - ones) / d0
+    ff_squares = (S0 ** 2 * squares - 2 * S0 * ones + d) / d0 ** 2
+    events = sums["e1"][at].sum(axis=0)
+    ll = float(events @ beta) - logs.sum() - penalizer * 0.5 * float(beta @ beta)
+    grad = events - ones @ S1 + f_ones @ d1 - penalizer * beta
+    cross = (S1 * f_squares[:, None]).T @ d1
+    info = (np.tensordot(ones, S2, 1) - np.tensordot(f_ones, d2, 1) - (S1 * squares[:, None]).T @ S1
+            + cross + cross.T - (d1 * ff_squares[:, None]).T @ d1 + penalizer * np.eye(len(beta)))
     return ll, grad, info
 
 

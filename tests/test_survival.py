@@ -56,3 +56,12 @@ def test_horizons_monotone_and_conditional(spark):
     piv = out.pivot(index="subscription_id", columns="horizon", values="churn_prob")
     assert (piv[60] >= piv[30]).all() and (piv[90] >= piv[60]).all()
     assert out.conditional_churn_prob.between(0, 1).all()
+
+
+def test_tie_sums_equal_term_by_term_sums():
+    cases = [(5.0, 5.0, 1), (9.0, 2.5, 40), (700.0, 700.0, 700), (3e6, 20.0, 65), (8e4, 7e4, 50_000)]
+    got = sv.tie_sums(*(np.array(c, dtype=float) for c in zip(*cases)))
+    for k, (total, tied, events) in enumerate(cases):
+        phi = total - np.arange(events) / events * tied
+        for sums, want in zip(got, (np.log(phi).sum(), (1 / phi).sum(), (1 / phi ** 2).sum())):
+            assert np.isclose(sums[k], want, rtol=1e-10)
