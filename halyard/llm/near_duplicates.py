@@ -32,6 +32,8 @@ from halyard.sources.tables import table_path
 SKETCH, INDEXED = 64, 8
 #: Documents that one exact comparison takes in at most from a block.
 BLOCK = 300
+#: Bits of the id filter that is sent to all tasks (8 MB).
+FILTER_BITS = 1 << 26
 
 
 def shingle_sets(data: np.ndarray, bounds: np.ndarray, size: int) -> Iterator[np.ndarray]:
@@ -56,21 +58,17 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
 
 
 def _sketch(size: int):
-    first, second = np.triu_indices(INDEXED, 1)
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, data, bounds in text_steps(batches):
             sets = list(shingle_sets(data, bounds, size))
-            keys = []
-            for s in sets:
-                use = second < len(s)
-                keys.append(mix(s[first[use]] * np.uint64(3) + mix(s[second[use]])))
             sums = [(int(s.sum()), int(mix(s).sum())) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id"), "n": np.array([len(s) for s in sets], np.int64),
                 "sum1": np.array([a for a, _ in sums], np.uint64).view(np.int64),
                 "sum2": np.array([b for _, b in sums], np.uint64).view(np.int64),
-                "sketch": _lists([s[:SKETCH] for s in sets]), "keys": _lists(keys)})
+                "lead": _lists([s[:INDEXED] for s in sets]),
+                # the high half keeps the order and is enough to estimate overlaps
+                "sketch": _lists([s[:SKETCH] >> np.uint64(32) for s in sets]).cast(pa.list_(pa.int32()))})
     return run
 
 
@@ -119,6 +117,21 @@ def _compare(size: int, percent: int):
     return run
 
 
+def with_ids_like(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents whose id is in ``ids``, and a few others.
+
+    A bitmap of hashed ids, of a fixed size, goes to every task, so that a join
+    that follows moves few other texts. The more ids, the more others pass."""
+    def placed(df: DataFrame) -> DataFrame:
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+        return df.withColumns({"bucket": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)})
+
+    bitmaps = placed(ids.select("doc_id")).groupBy("bucket").agg(F.bitmap_construct_agg("bit").alias("bitmap"))
+    byte = F.conv(F.hex(F.substring("bitmap", F.floor(F.col("bit") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (placed(documents).join(F.broadcast(bitmaps), "bucket")
+            .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(documents.columns))
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` or more.
 
@@ -131,24 +144,26 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     spark = documents.sparkSession
     path = fresh_path(spark, "sketches")
     (documents.select("doc_id", "text").mapInArrow(
-        _sketch(shingle), "doc_id long, n long, sum1 long, sum2 long, sketch array<long>, keys array<long>")
+        _sketch(shingle), "doc_id long, n long, sum1 long, sum2 long, lead array<long>, sketch array<int>")
      .write.parquet(path))
     sketches = spark.read.parquet(path)
 
     same = ["n", "sum1", "sum2"]
     path = fresh_path(spark, "classes")
     (sketches.where("n > 0 and doc_id is not null").groupBy(*same)
-     .agg(F.min("doc_id").alias("rep")).write.parquet(path))
+     .agg(F.min("doc_id").alias("rep"), F.first("lead").alias("lead"), F.first("sketch").alias("sketch"))
+     .write.parquet(path))
     classes = spark.read.parquet(path)
-    single = sketches.join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
 
-    entries = single.select(F.col("doc_id").alias("rep"), "n", F.explode("keys").alias("key"))
+    keys = F.flatten(F.transform("lead", lambda x, i: F.transform(
+        F.slice("lead", i + 2, INDEXED), lambda y: F.xxhash64(x, y))))
+    entries = classes.select("rep", "n", F.explode(keys).alias("key"))
     heads = (entries.groupBy("key").agg(F.min(F.struct("n", "rep"))["rep"].alias("small"), F.min("rep").alias("early"),
                                         F.count(F.lit(1)).alias("entries"))
              .where("entries > 1").select("key", F.explode(F.array_distinct(F.array("small", "early"))).alias("head")))
     pairs = entries.join(heads, "key").where("rep <> head").select("rep", "head").distinct()
-    left = single.select(F.col("doc_id").alias("rep"), F.col("sketch").alias("s1"))
-    right = single.select(F.col("doc_id").alias("head"), F.col("sketch").alias("s2"))
+    left = classes.select("rep", F.col("sketch").alias("s1"))
+    right = classes.select(F.col("rep").alias("head"), F.col("sketch").alias("s2"))
     union = F.slice(F.array_sort(F.array_union("s1", "s2")), 1, SKETCH)
     both = F.size(F.array_intersect(union, F.array_intersect("s1", "s2")))
     # a pair's two members may each lie further from the head than from each other
@@ -166,7 +181,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     task = F.when(F.col("split"), F.xxhash64("cluster", F.least("mine", "other"), F.greatest("mine", "other"))
                   ).otherwise(F.pmod(F.xxhash64("cluster"), F.lit(rows // (2 * BLOCK) + 1)))
     tasks = tasks.select(F.col("rep").alias("doc_id"), "rep", "cluster", "split", task.alias("task"))
-    texts = documents.select("doc_id", "text").join(tasks, "doc_id")
+    texts = with_ids_like(documents.select("doc_id", "text"), clusters.select(F.col("rep").alias("doc_id"))).join(tasks, "doc_id")
     path = fresh_path(spark, "links")
     (texts.select("task", "rep", "cluster", "split", "text").groupBy("task")
      .applyInArrow(_compare(shingle, percent), "a long, b long, split boolean").write.parquet(path))
@@ -174,7 +189,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     groups = (links.where("not split").select(F.col("a").alias("rep"), F.col("b").alias("found"))
               .unionAll(components(links.where("split")).select(F.col("id"), F.col("component"))))
 
-    named = classes.join(groups.distinct(), "rep", "left").select(*same, F.coalesce("found", "rep").alias("component"))
+    named = classes.select("rep", *same).join(groups.distinct(), "rep", "left").select(*same, F.coalesce("found", "rep").alias("component"))
     return (sketches.select("doc_id", *same).join(named, same, "left")
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")))
             .select("doc_id", F.col("n").alias("n_shingles"), "component_id",
