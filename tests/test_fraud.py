@@ -64,3 +64,29 @@ def test_ranking_ties_and_report(spark):
     ).collect()}
     assert rep["1"].recall == pytest.approx(0.5) and rep["1"].precision == 1.0
     assert rep["macro"].tp is None and rep["weighted"].support == 4
+
+
+def test_hybrid_scores_merge_into_claims(spark):
+    # made-up claims: one repeated, one without any score
+    claims = spark.createDataFrame(
+        [("a", 10.0, 1, 1, 1), ("b", 20.0, None, None, None), ("b", 20.0, None, None, None), ("c", 5.0, 9, 9, 9)],
+        "claim_id string, claim_amount double, rule_score int, ml_score int, fraud_score int")
+    rules = spark.createDataFrame([("a", 80), ("b", 30)], "claim_id string, rule_score int")
+    anomalies = spark.createDataFrame([("a", 0.9), ("b", 0.5), ("x", 0.7)], "claim_id string, anomaly_score double")
+    scores = fr.hybrid_rescore(claims, rules, anomalies)
+    assert {tuple(r) for r in scores.collect()} == {("a", 80, 45, 100), ("b", 30, 25, 55), ("c", 0, 0, 0)}
+    merged = fr.merge_scores(claims, scores.where("claim_id <> 'c'"))
+    want = [("a", 10.0, 80, 45, 100), ("b", 20.0, 30, 25, 55), ("b", 20.0, 30, 25, 55), ("c", 5.0, 9, 9, 9)]
+    assert sorted(map(tuple, merged.collect())) == want and merged.columns == claims.columns
+    assert fr.merge_scores(merged, scores.where("claim_id <> 'c'")).exceptAll(merged).count() == 0
+
+
+def test_far_claims_are_anomalous(spark):
+    # made-up features: five claims far from the other 95
+    rows = [(f"c{i}", 1.0 + i % 7 / 10, 300 + i, i % 2, 0) if i >= 5 else (f"c{i}", 9.0 + i, 1, 12, 1) for i in range(100)]
+    features = spark.createDataFrame(rows, "claim_id string, amount_ratio double, days_since_start int, "
+                                           "recent_claims int, risky_shop int")
+    got = {r.claim_id: r for r in fr.anomaly_scores_of(features).collect()}
+    assert len(got) == 100 and all(0 < r.anomaly_score <= 1 for r in got.values())
+    assert 9 <= sum(r.is_anomaly for r in got.values()) <= 11
+    assert all(got[f"c{i}"].is_anomaly for i in range(5))
