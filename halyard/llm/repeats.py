@@ -7,7 +7,9 @@ anchor (see :mod:`halyard.llm.cells`), so equal windows meet in one shuffle of
 small rows without text. Most cells are alone and stop there. Cells that repeat
 as a whole are settled by their order. Only cells that share an anchor but
 differ somewhere need their text, and go in bounded groups to an index that
-finds their equal windows; which index is the operator's choice.
+finds their equal windows; which index is the operator's choice. An anchor with
+more such text than a group may hold, as a line that many documents share has,
+is cut down to single windows, which meet by their hash and without text.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from halyard.llm.cells import cells
-from halyard.llm.symbols import (byte_codes, text_arrays, text_steps, word_hashes, word_spans)
+from halyard.llm.symbols import (byte_codes, running_hash, span_hashes, text_arrays, text_steps, word_hashes, word_spans)
 from halyard.session import fresh_path
 
 #: Takes symbol codes, bounds of the pieces and the window length; returns
@@ -78,6 +80,25 @@ def _pieces(length: int, words: bool):
     return run
 
 
+def _windows(length: int, words: bool):
+    """Hash of every window of the contested cells."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, data, bounds in text_steps(batches):
+            codes, per_text = _symbols(data, bounds, words)
+            wanted = batch.column("cells")
+            flat, per_row = wanted.flatten(), wanted.value_lengths().to_numpy(zero_copy_only=False)
+            count = flat.field("count").to_numpy(zero_copy_only=False).astype(np.int64) // 2
+            row = np.repeat(np.repeat(np.arange(batch.num_rows), per_row), count)
+            nth = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+            start = np.repeat(flat.field("start").to_numpy(zero_copy_only=False).astype(np.int64), count) + nth
+            place = per_text[row] + start
+            ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+            yield pa.RecordBatch.from_pydict({
+                "window": span_hashes(running_hash(codes), place, place + length).view(np.int64),
+                "doc_id": ids[row].astype(np.int64), "start": start.astype(np.int32)})
+    return run
+
+
 def _runs(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """First place and length of each run of consecutive places."""
     if not len(place):
@@ -156,8 +177,27 @@ def repeated_spans(documents: DataFrame, length: int, gram: int, narrow: int, wo
     shared = spark.read.parquet(path)
 
     contested = shared.where("first and contested")
-    symbols = contested.agg(F.sum(F.expr("count div 2") + length - 1)).first()[0] or 0
-    groups = max(1, symbols // (GROUP_WORDS if words else GROUP_BYTES))
+    limit = GROUP_WORDS if words else GROUP_BYTES
+    size = F.sum(F.expr("count div 2") + length - 1)
+    path = fresh_path(spark, "large_anchors")
+    contested.groupBy("anchor").agg(size.alias("size")).where(F.col("size") > limit).write.parquet(path)
+    large = spark.read.parquet(path).select("anchor")
+    whole = shared.where("not first").select("doc_id", "start", F.expr("cast(count div 2 as int)").alias("count"))
+    if not large.isEmpty():
+        # each has more text than a group, so there are few of them
+        wanted = (contested.join(F.broadcast(large), "anchor").groupBy("doc_id")
+                  .agg(F.collect_list(F.struct("start", "count")).alias("cells")))
+        path = fresh_path(spark, "single_windows")
+        docs.join(wanted, "doc_id").mapInArrow(_windows(length, words), "window long, doc_id long, start int").write.parquet(path)
+        windows = spark.read.parquet(path)
+        origins = (windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("origin"), F.count(F.lit(1)).alias("times"))
+                   .where("times > 1"))
+        whole = whole.unionByName(windows.join(origins, "window").where(F.struct("doc_id", "start") != F.col("origin"))
+                                  .select("doc_id", "start", F.lit(1).alias("count")))
+        contested = contested.join(F.broadcast(large), "anchor", "left_anti")
+
+    symbols = contested.agg(size).first()[0] or 0
+    groups = max(1, symbols // limit)
     wanted = (contested.withColumn("group", F.pmod(F.xxhash64("anchor"), F.lit(groups)).cast("int"))
               .groupBy("doc_id").agg(F.collect_list(F.struct("group", "start", "count")).alias("cells")))
     pieces = (docs.join(wanted, "doc_id")
@@ -166,7 +206,6 @@ def repeated_spans(documents: DataFrame, length: int, gram: int, narrow: int, wo
         _index_group(length, narrow, words, equal_windows), "doc_id long, start int, count int")
     path = fresh_path(spark, "repeated_windows")
     indexed.write.parquet(path)
-    whole = shared.where("not first").select("doc_id", "start", F.expr("cast(count div 2 as int)").alias("count"))
     return whole.unionByName(spark.read.parquet(path))
 
 

@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from halyard.llm import repeat_removal, repeats
 from halyard.llm.repeat_removal import drop_repeated_bytes, drop_repeated_words
 
 
@@ -52,6 +53,28 @@ def test_matches_window_by_window_search(spark, words, length):
     assert got == by_hand(rows, length, words)
 
 
+@pytest.mark.parametrize("words,length", [(False, 100), (True, 20)])
+def test_a_line_in_many_documents_keeps_groups_small(spark, monkeypatch, words, length):
+    limit = 800 if words else 4000
+    monkeypatch.setattr(repeats, "GROUP_WORDS" if words else "GROUP_BYTES", limit)
+    module, name = (repeat_removal.fm_index, "equal_windows") if words else (repeat_removal, "_merged_transforms")
+    index = getattr(module, name)
+
+    def bounded(data, bounds, size):
+        assert len(data) <= 4 * limit
+        return index(data, bounds, size)
+
+    monkeypatch.setattr(module, name, bounded)
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(n))
+    line = prose(24)
+    rows = [(i, prose(25) + " " + line + " " + prose(25)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    drop = drop_repeated_words if words else drop_repeated_bytes
+    got = {r.doc_id: (r.n_symbols, r.n_removed, r.n_spans, r.kept_sha256) for r in drop(docs).collect()}
+    assert got == by_hand(rows, length, words)
+
+
 def test_odd_tables(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert drop_repeated_bytes(empty).count() == 0
