@@ -3,7 +3,9 @@
 A spaced seed hashes a window of tokens but leaves out some fixed places, so
 that it still matches if a word there was changed. Seeds of the benchmark items
 are looked up among those of each document; around every hit the item is laid
-over the document, and it counts as found if enough of its tokens agree.
+over the document, and it counts as found if enough of its tokens agree, on the
+whole or in a long passage. Where words were inserted or dropped, the parts of an
+item lie at neighbouring offsets and are added up.
 
 Benchmark items are sent to the tasks in slices of bounded size, each with one
 pass over the documents, so a benchmark of any size works.
@@ -21,8 +23,15 @@ from pyspark.sql import functions as F
 from halyard.llm.symbols import mix, text_arrays, text_steps, word_hashes, word_spans
 from halyard.sources.tables import table_path
 
-#: Token places that each seed reads; the others may differ.
-MASKS = ("1101101011", "1110010111", "1011110101")
+#: Token places that each seed reads; the others may differ. If at most 30% of an
+#: item's tokens are changed, some five in a row have one change at most, wherever
+#: the changes are, and these masks read the four others.
+MASKS = ("1111", "11101", "11011", "10111")
+#: That holds from this many tokens on; shorter items must occur word for word.
+LEAST_TOKENS = 9
+#: Tokens of an item that are enough if it is longer, and how far apart the
+#: offsets of its parts may be.
+PASSAGE, SHIFT = 50, 10
 #: Benchmark text that one pass carries to the tasks.
 SLICE_BYTES = 32_000_000
 
@@ -49,24 +58,27 @@ class Items:
     """Seeds and tokens of some benchmark items, ready for look-ups."""
 
     def __init__(self, ids: Sequence[int], texts: Sequence[str], masks: Sequence[str]):
-        self.ids, self.masks = np.array(ids, np.int64), masks
+        self.ids = np.array(ids, np.int64)
         self.words, self.at = tokens(*text_arrays(pa.array(texts, pa.string())))
         owner = np.repeat(np.arange(len(ids)), np.diff(self.at))
+        size = np.diff(self.at)
         self.tables = []
-        for mask in masks:
+        short = [("1" * n, size == n) for n in range(1, LEAST_TOKENS) if (size == n).any()]
+        for mask, meant in [*((m, size >= LEAST_TOKENS) for m in masks), *short]:
             found = seeds(self.words, mask)
             inside = np.flatnonzero(owner[:len(found)] == owner[len(mask) - 1:]) if len(found) else np.zeros(0, int)
+            inside = inside[meant[owner[inside]]]
             order = inside[np.argsort(found[inside], kind="stable")]
             # a first test by 16 bits, small enough to stay in the cache
             quick = np.zeros(1 << 20, bool)
             quick[found[order] >> np.uint64(44)] = True
-            self.tables.append((found[order], order, quick))
+            self.tables.append((mask, found[order], order, quick))
 
-    def overlaps(self, words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """(text, item, matching tokens, tokens of the item) for every way
-        that a hit lays an item over a text."""
+    def overlaps(self, words: np.ndarray, at: np.ndarray, least: float) -> np.ndarray:
+        """Columns of text, item, matching tokens and tokens of the item, for
+        every place where a text holds enough of an item."""
         pairs = []
-        for mask, (keys, places, quick) in zip(self.masks, self.tables):
+        for mask, keys, places, quick in self.tables:
             found = seeds(words, mask)
             maybe = np.flatnonzero(quick[found >> np.uint64(44)])
             low, high = np.searchsorted(keys, found[maybe]), np.searchsorted(keys, found[maybe], "right")
@@ -84,18 +96,47 @@ class Items:
         place = start[row] + nth
         inside = (place >= at[text[row]]) & (place < at[text[row] + 1])
         same = inside & (words[np.clip(place, 0, max(len(words) - 1, 0))] == self.words[self.at[item[row]] + nth]) if len(row) else inside
-        return text, item, np.bincount(row, weights=same, minlength=len(item)).astype(np.int64), size
+        matched = np.bincount(row, weights=same, minlength=len(item)).astype(np.int64)
+
+        # np.unique left the ways in the order of text, item and offset
+        new = np.ones(len(item), bool)
+        new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > SHIFT)
+        first = np.flatnonzero(new)
+        last = np.append(first[1:], len(item))
+        begin = np.cumsum(size) - size
+        total = np.add.reduceat(matched, first) if len(first) else first
+        out = []
+        for i in np.flatnonzero(total >= least * np.minimum(size[first], PASSAGE)).tolist():
+            a, b, n = first[i], last[i], size[first[i]]
+            agree = same[begin[a]:begin[a] + (b - a) * n].reshape(b - a, n)
+            best = agree[np.argmax(matched[a:b])].copy()
+            if n < LEAST_TOKENS:
+                enough = best.all()
+            else:
+                if b - a > 1:
+                    # of the other offsets only what has four of five tokens in a row
+                    dense = np.lib.stride_tricks.sliding_window_view(agree, 5, axis=1).sum(axis=2) >= 4
+                    for k in range(5):
+                        best[k:n - 4 + k] |= (dense & agree[:, k:n - 4 + k]).any(axis=0)
+                sums = np.concatenate(([0], np.cumsum(best)))
+                width = min(n, PASSAGE)
+                enough = sums[-1] >= least * n or (sums[width:] - sums[:-width]).max() >= least * width
+            if enough:
+                out.append((text[a], item[a], best.sum(), n))
+        return np.array(out, np.int64).reshape(-1, 4).T
 
 
 def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, least: float = 0.7,
                         masks: Sequence[str] = MASKS, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Documents that hold a benchmark item, changed words allowed.
 
-    An item is found where at least ``least`` of its tokens stand in the
-    document in the same order and distance. Returns one row per such document
-    and item: ``doc_id``, ``item_id``, ``matched`` and ``item_tokens``. Case
-    and punctuation do not count. Null and empty texts match nothing, nor do
-    items shorter than the masks (10 tokens). Items with equal text are all
+    An item is found where at least ``least`` of its tokens, or of 50 tokens in a
+    row if it is longer, stand in the document in the same order; a few words may
+    be inserted or dropped between them. Items below 9 tokens must occur word for
+    word. Every such place is certain to be found if ``least`` is 0.7 or more and
+    no words are inserted or dropped. Returns one row per such document and item:
+    ``doc_id``, ``item_id``, ``matched`` and ``item_tokens``. Case and punctuation
+    do not count. Null and empty texts match nothing. Items with equal text are all
     reported; other columns are ignored."""
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("item_id is not null and text is not null")
@@ -110,12 +151,11 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, least: float
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
             known = Items(*sent.value, masks)
             for batch, data, bounds in text_steps(batches):
-                text, item, matched, size = known.overlaps(*tokens(data, bounds))
-                enough = matched >= least * size
+                text, item, matched, size = known.overlaps(*tokens(data, bounds), least)
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
                 yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(ids[text[enough]], pa.int64(), from_pandas=True),
-                    "item_id": known.ids[item[enough]], "matched": matched[enough], "item_tokens": size[enough]})
+                    "doc_id": pa.array(ids[text], pa.int64(), from_pandas=True),
+                    "item_id": known.ids[item], "matched": matched, "item_tokens": size})
         parts.append(docs.mapInArrow(run, "doc_id long, item_id long, matched long, item_tokens long"))
     found = parts[0]
     for part in parts[1:]:

@@ -3,16 +3,19 @@
 import os
 import re
 from collections import Counter
+from itertools import combinations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from halyard.llm.decontamination import find_benchmark_text
+from halyard.llm.decontamination import MASKS, Items, find_benchmark_text, tokens
 from halyard.llm.language import codewords, identify_language
 from halyard.llm.licenses import find_licenses
 from halyard.llm.mixing import mix_sources
 from halyard.llm.quality_model import isotonic, score_quality
 from halyard.llm.quality_rules import RULES, quality_verdicts
+from halyard.llm.symbols import text_arrays
 from halyard.llm.token_counts import count_tokens
 
 SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -109,6 +112,28 @@ def test_benchmark_text_is_found_with_changed_words(spark, strange):
     assert find_benchmark_text(docs, items.limit(0)).count() == 0
 
 
+def held(item, texts):
+    """Numbers of the texts that hold the item."""
+    return set(Items([1], [item], MASKS).overlaps(*tokens(*text_arrays(pa.array(texts))), 0.7)[0].tolist())
+
+
+def test_every_pattern_of_changed_words_is_found():
+    for n in range(9, 17):
+        words = [f"w{i}" for i in range(n)]
+        texts = [" ".join("other" if i in changed else w for i, w in enumerate(words))
+                 for changed in combinations(range(n), n * 3 // 10)]
+        assert held(" ".join(words), texts) == set(range(len(texts)))
+    assert held("three short words", ["before three short words after", "three long words"]) == {0}
+
+
+def test_long_passages_and_shifted_parts_are_found():
+    words = [f"w{i}" for i in range(120)]
+    part, inserted, dropped = words[20:100], words[:60] + ["new"] + words[60:], words[:60] + words[61:]
+    texts = [" ".join(["x"] * 9 + t + ["y"] * 9) for t in (part, inserted, dropped, words[:30])]
+    assert held(" ".join(words), texts) == {0, 1, 2}
+    assert held(" ".join(words[:20]), [" ".join(words[:10] + ["new"] + words[10:20]), " ".join(words[:10])]) == {0}
+
+
 def test_license_notices(spark, strange):
     docs = strange.unionAll(spark.createDataFrame([
         (60, "words of the text\nReleased under the MIT license. more words"),
