@@ -1,9 +1,10 @@
 """Find licence notices in texts.
 
 A notice is compared with templates by the Dice coefficient of their word
-bigrams: twice the shared bigrams over all bigrams of both. Stretches of text
-whose bigrams occur in any template are cut out first; only templates of a size
-that could still reach the threshold are compared with a stretch.
+bigrams: twice the shared bigrams over all bigrams of both. Runs of bigrams that
+occur in any template are found first. A changed word parts a notice into several
+runs, so neighbouring runs are also compared joined, as far as the words between
+them leave the threshold in reach.
 """
 
 from __future__ import annotations
@@ -71,29 +72,55 @@ class Templates:
         self.quick = np.zeros(1 << 20, bool)
         self.quick[self.known >> np.uint64(44)] = True
         self.least = least
+        #: the share of known bigrams that a notice has at least
+        self.dense = least / (2 - least)
+        self.longest = np.diff(at).max() / self.dense
         self.smallest = min(map(len, self.sets)) * least / (2 - least)
 
-    def stretches(self, pairs: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
-        """(text, first, last) of runs of known bigrams with gaps below 3."""
+    def notices(self, pairs: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, float, int]]:
+        """(text, Dice coefficient, template) of every notice."""
         hit = np.flatnonzero(self.quick[pairs >> np.uint64(44)] & (pairs > 0))
         hit = hit[np.isin(pairs[hit], self.known)]
+        if not len(hit):
+            return
         text = np.searchsorted(at, hit, "right") - 1
-        new = np.flatnonzero(np.concatenate(([True], (np.diff(hit) > 2) | (np.diff(text) > 0))))
-        size = np.diff(np.append(new, len(hit)))
-        for i, n in zip(new[size >= self.smallest].tolist(), size[size >= self.smallest].tolist()):
-            yield int(text[i]), int(hit[i]), int(hit[i + n - 1])
-
-    def best(self, found: list[int]) -> tuple[float, int]:
-        """Highest Dice coefficient and its template, -1 below the threshold."""
+        other = np.diff(text) > 0
+        new = np.flatnonzero(np.concatenate(([True], (np.diff(hit) > 1) | other)))
+        first, last = hit[new], hit[np.append(new[1:], len(hit)) - 1]
+        before = np.append(new, len(hit))
+        far = (first[1:] - last[:-1] > (1 - self.dense) * self.longest + 1) | (np.diff(text[new]) > 0)
+        cuts = np.concatenate(([0], np.flatnonzero(far) + 1, [len(new)]))
+        enough = np.flatnonzero(before[cuts[1:]] - before[cuts[:-1]] >= self.smallest)
+        for low, high in zip(cuts[enough].tolist(), cuts[enough + 1].tolist()):
+            begin, end, hits = first[low:high].tolist(), last[low:high].tolist(), before[low:high + 1].tolist()
+            options = []
+            for i, a in enumerate(begin):
+                for j in range(i, len(end)):
+                    length, known = end[j] - a + 1, hits[j + 1] - hits[i]
+                    if length > self.longest:
+                        break
+                    if known >= self.smallest and known >= self.dense * length:
+                        dice, nth, gain = self.best(pairs[a:end[j] + 1].tolist())
+                        if nth >= 0:
+                            options.append((gain, dice, -i, j, nth))
+            taken: list[tuple[int, int]] = []
+            for _, dice, i, j, nth in sorted(options, reverse=True):
+                if all(j < a or -i > b for a, b in taken):
+                    taken.append((-i, j))
+                    yield int(text[new[low]]), dice, nth
+
+    def best(self, found: list[int]) -> tuple[float, int, int]:
+        """Highest Dice coefficient, its template (-1 below the threshold), and
+        how many more bigrams of the text are in the template than are not."""
         mine = frozenset(found) - {0}
-        top = (0.0, -1)
+        top = (0.0, -1, 0)
         for nth, other in enumerate(self.sets):
             # even if the smaller set lay wholly in the larger one
             if 2 * min(len(mine), len(other)) < self.least * (len(mine) + len(other)):
                 continue
             dice = 2 * len(mine & other) / (len(mine) + len(other))
             if dice >= self.least and dice > top[0]:
-                top = (dice, nth)
+                top = (dice, nth, 2 * len(mine & other) - len(mine))
         return top
 
 
@@ -113,22 +140,9 @@ def find_licenses(documents: DataFrame, templates: Sequence[tuple[str, str]] = T
         for batch, data, bounds in text_steps(batches):
             pairs, at = bigrams(data, bounds)
             found: dict[tuple[int, str], tuple[float, int]] = {}
-
-            def note(text: int, first: int, last: int) -> None:
-                dice, nth = known.best(pairs[first:last + 1].tolist())
-                if nth < 0 and last - first > 2 * known.smallest:
-                    # two notices in a row: part them where the bigrams break
-                    gap = np.flatnonzero(~np.isin(pairs[first:last + 1], known.known)) + first
-                    edges = [first - 1, *gap.tolist(), last + 1]
-                    parts = [(a + 1, b - 1) for a, b in zip(edges[:-1], edges[1:]) if b - a - 1 >= known.smallest]
-                    for a, b in parts if len(gap) else []:
-                        note(text, a, b)
-                elif nth >= 0:
-                    best, times = found.get((text, names[nth]), (0.0, 0))
-                    found[text, names[nth]] = (max(best, dice), times + 1)
-
-            for stretch in known.stretches(pairs, at):
-                note(*stretch)
+            for text, dice, nth in known.notices(pairs, at):
+                best, times = found.get((text, names[nth]), (0.0, 0))
+                found[text, names[nth]] = (max(best, dice), times + 1)
             rows = np.array([t for t, _ in found], np.int64)
             yield pa.RecordBatch.from_pydict({
                 "doc_id": batch.column("doc_id").take(pa.array(rows)),

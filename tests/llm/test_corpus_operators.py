@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from halyard.llm.decontamination import MASKS, Items, find_benchmark_text, tokens
 from halyard.llm.language import codewords, identify_language
-from halyard.llm.licenses import find_licenses
+from halyard.llm.licenses import TEMPLATES, find_licenses
 from halyard.llm.mixing import mix_sources
 from halyard.llm.quality_model import isotonic, score_quality
 from halyard.llm.quality_rules import RULES, quality_verdicts
@@ -144,6 +144,19 @@ def test_license_notices(spark, strange):
     assert got == {(60, "MIT"), (61, "CC-BY-SA-4.0"), (61, "Apache-2.0"), (62, "GPL-3.0")}
 
 
+def test_license_notices_with_edits_in_the_middle(spark):
+    rows, want = [], set()
+    for name, wording in TEMPLATES:
+        words = wording.split()
+        half = len(words) // 2
+        if len(words) > 25:
+            for middle in (["other"], ["other", words[half]], []):
+                want.add((len(rows), name, 1))
+                rows.append((len(rows), " ".join(["Some", "text.", *words[:half], *middle, *words[half + 1:], "More", "text."])))
+    got = {(r.doc_id, r.license, r.notices) for r in find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert len(want) == 9 and got == want
+
+
 def test_mix_meets_targets(spark, strange):
     sizes = {"a": [100] * 30, "b": [40] * 5, "c": [10, 500, 90], None: [25] * 8}
     rows = [(i, "w " * n, s) for i, (s, n) in enumerate((s, n) for s, ns in sizes.items() for n in ns)] + [(999, None, "a")]
