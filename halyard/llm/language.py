@@ -23,6 +23,8 @@ from halyard.sources.tables import table_path
 #: Hashed trigram buckets, bits of a codeword at most, and what stands for
 #: "no language".
 BUCKETS, MOST_BITS, UNKNOWN = 8192, 31, "und"
+#: Texts scored at once; each takes a row of BUCKETS numbers.
+STEP_ROWS = 256
 
 _IS_LETTER = np.array([b < 128 and chr(b).isalpha() for b in range(256)])
 _FOLD = np.arange(256, dtype=np.uint32)
@@ -98,7 +100,7 @@ def identify_language(documents: DataFrame, training: Column, close: float = 0.6
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*languages, UNKNOWN], object)
-        for batch, data, bounds in text_steps(batches):
+        for batch, data, bounds in text_steps(batches, most=STEP_ROWS):
             grams = np.array(list(trigram_counts(data, bounds)), np.float64).reshape(-1, BUCKETS)
             lettered = per_text(_IS_LETTER[data], bounds) > 0
             for i in np.flatnonzero(~lettered & (bounds[1:] > bounds[:-1])):

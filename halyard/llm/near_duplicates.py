@@ -9,7 +9,9 @@ all shingles, and a document's sketch is its smallest hashes.
    inverted list is compared with two heads of the list only (the smallest set
    and the lowest id), so that comparisons grow with the entries, not the pairs.
 3. The sketch of the union estimates the similarity; pairs that are far below
-   the threshold drop out. What stays connected is a cluster.
+   the threshold drop out. Entries that dropped out at the same head, as texts with
+   a long common template do, are listed again by the smallest hashes that the head
+   lacks, and compared with the head of that list. What is connected is a cluster.
 4. Within a cluster, all full sets are compared exactly. Large clusters are cut
    into blocks, and pairs of blocks are compared in separate tasks.
 """
@@ -30,6 +32,8 @@ from halyard.sources.tables import table_path
 
 #: Hashes in a sketch, and how many of them the inverted lists use in pairs.
 SKETCH, INDEXED = 64, 8
+#: Hashes unknown to its head that list an entry again.
+LACKING = 6
 #: Documents that one exact comparison takes in at most from a block.
 BLOCK = 300
 #: Bits of the id filter that is sent to all tasks (8 MB).
@@ -132,6 +136,29 @@ def with_ids_like(documents: DataFrame, ids: DataFrame) -> DataFrame:
             .where(F.getbit(byte, (F.col("bit") % 8).cast("int")) == 1).select(documents.columns))
 
 
+def _with_heads(entries: DataFrame) -> DataFrame:
+    """Each entry (``key``, ``rep``, ``n``) with the heads of its list: the
+    smallest set and the lowest id."""
+    heads = (entries.groupBy("key").agg(F.min(F.struct("n", "rep"))["rep"].alias("small"), F.min("rep").alias("early"),
+                                        F.count(F.lit(1)).alias("entries"))
+             .where("entries > 1").select("key", F.explode(F.array_distinct(F.array("small", "early"))).alias("head")))
+    return entries.join(heads, "key").where("rep <> head").select("rep", "n", "head").distinct()
+
+
+def _estimated(pairs: DataFrame, classes: DataFrame, loose: float) -> DataFrame:
+    """Whether each pair is ``close`` by the sketch of its union, and the
+    smallest hashes of ``rep`` that ``head`` lacks."""
+    left = classes.select("rep", F.col("sketch").alias("s1"))
+    right = classes.select(F.col("rep").alias("head"), F.col("sketch").alias("s2"))
+    union = F.slice(F.array_sort(F.array_union("s1", "s2")), 1, SKETCH)
+    both = F.size(F.array_intersect(union, F.array_intersect("s1", "s2")))
+    path = fresh_path(classes.sparkSession, "pairs")
+    (pairs.join(left, "rep").join(right, "head")
+     .select("rep", "n", "head", (both >= loose * F.size(union)).alias("close"),
+             F.slice(F.array_except("s1", "s2"), 1, LACKING).alias("lacks")).write.parquet(path))
+    return classes.sparkSession.read.parquet(path)
+
+
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
     """Group documents whose word shingles overlap by ``percent`` or more.
 
@@ -158,18 +185,12 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     keys = F.flatten(F.transform("lead", lambda x, i: F.transform(
         F.slice("lead", i + 2, INDEXED), lambda y: F.xxhash64(x, y))))
     entries = classes.select("rep", "n", F.explode(keys).alias("key"))
-    heads = (entries.groupBy("key").agg(F.min(F.struct("n", "rep"))["rep"].alias("small"), F.min("rep").alias("early"),
-                                        F.count(F.lit(1)).alias("entries"))
-             .where("entries > 1").select("key", F.explode(F.array_distinct(F.array("small", "early"))).alias("head")))
-    pairs = entries.join(heads, "key").where("rep <> head").select("rep", "head").distinct()
-    left = classes.select("rep", F.col("sketch").alias("s1"))
-    right = classes.select(F.col("rep").alias("head"), F.col("sketch").alias("s2"))
-    union = F.slice(F.array_sort(F.array_union("s1", "s2")), 1, SKETCH)
-    both = F.size(F.array_intersect(union, F.array_intersect("s1", "s2")))
     # a pair's two members may each lie further from the head than from each other
     loose = max(0.1, 1 - 3.5 * (1 - percent / 100))
-    close = (pairs.join(left, "rep").join(right, "head").where(both >= loose * F.size(union))
-             .select(F.col("rep").alias("a"), F.col("head").alias("b")))
+    first = _estimated(_with_heads(entries), classes, loose)
+    apart = first.where("not close").select("rep", "n", F.explode("lacks").alias("hash"), "head")
+    second = _estimated(_with_heads(apart.select("rep", "n", F.xxhash64("head", "hash").alias("key"))), classes, loose)
+    close = first.unionAll(second).where("close").select(F.col("rep").alias("a"), F.col("head").alias("b"))
     clusters = components(close).select(F.col("id").alias("rep"), F.col("component").alias("cluster"))
 
     blocks = clusters.groupBy("cluster").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))

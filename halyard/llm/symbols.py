@@ -48,15 +48,16 @@ def text_arrays(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_steps(batches: Iterator[pa.RecordBatch], text: str = "text",
-               step: int = STEP_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Cut batches into runs of rows with about ``step`` bytes of text, each
-    with its bytes and bounds, to bound the memory of the numpy work."""
+               step: int = STEP_BYTES, most: int = 1 << 30) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Cut batches into runs of at most ``most`` rows with about ``step`` bytes
+    of text, each with its bytes and bounds, to bound the memory of the numpy
+    work."""
     for batch in batches:
         data, bounds = text_arrays(batch.column(text))
         row = 0
         while row < batch.num_rows:
             end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + step, "right")) - 1)
-            end = min(end, batch.num_rows)
+            end = min(end, batch.num_rows, row + most)
             yield (batch.slice(row, end - row), data[bounds[row]:bounds[end]],
                    bounds[row:end + 1] - bounds[row])
             row = end

@@ -172,3 +172,10 @@ def test_mix_meets_targets(spark, strange):
     assert got == {r.doc_id: r for r in mix_sources(docs.repartition(7)).collect()}
     empty = mix_sources(strange.limit(0).withColumn("source", F.lit("a")))
     assert empty.count() == 0
+
+
+def test_language_of_many_short_texts(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 3 > 0, F.lit("the cat")).alias("text"),
+                                      F.lit("en").alias("lang"))
+    got = identify_language(docs, F.lit(True)).groupBy("lang_pred").count().collect()
+    assert dict(map(tuple, got)) == {"en": 20_000, "und": 10_000}

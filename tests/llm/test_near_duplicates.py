@@ -7,6 +7,7 @@ from pyspark.sql import Row
 
 from halyard.llm.components import components
 from halyard.llm.near_duplicates import linked_groups, near_duplicates
+from halyard.llm.ngram_join import ngram_join
 
 
 def by_hand(rows, size, percent):
@@ -65,3 +66,20 @@ def test_components_of_a_long_chain(spark):
 def test_linked_groups_are_transitive():
     sets = [np.arange(a, a + 20, dtype=np.uint64) for a in (0, 1, 2, 50)] + [np.array([7], np.uint64)]
     assert linked_groups(sets, 90).tolist() == [0, 0, 0, 3, 4]
+
+
+def test_twins_with_a_common_template(spark):
+    rng = random.Random(2)
+    words = ["".join(rng.choice("abcdefghijk") for _ in range(6)) for _ in range(20000)]
+    template = rng.choices(words, k=200)
+    rows = []
+    for i in range(0, 2000, 2):
+        text = template + rng.choices(words, k=200)
+        twin = list(text)
+        for _ in range(7):
+            twin[rng.randrange(400)] = rng.choice(words)
+        rows += [(i, " ".join(text)), (i + 1, " ".join(twin))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, 3, 85).collect()}
+    want = {r.doc_id: r.component_id for r in ngram_join(docs, 3, 85).collect()}
+    assert got == want and sum(i != c for i, c in got.items()) > 900
