@@ -23,6 +23,12 @@ from halyard.sources.tables import table_path
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+def _named(docs: DataFrame) -> DataFrame:
+    """Add ``row_key``, which tells rows apart even where ids are missing or
+    repeat. Only rows that are equal share one, and they are treated alike."""
+    return docs.select(COLUMNS).withColumn("row_key", F.xxhash64("doc_id", "text", "source"))
+
+
 def _stored(df: DataFrame) -> DataFrame:
     """Written and read again, so that Spark knows its size before joining."""
     path = fresh_path(df.sparkSession, "pipeline")
@@ -39,7 +45,8 @@ def with_known_language(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
+    """Keep one document of each group of near copies. One without an id stays;
+    rows that repeat an id stay or go together."""
     copies = _stored(near_duplicates(docs).where("not kept").select("doc_id"))
     return docs.select(COLUMNS).join(copies, "doc_id", "left_anti")
 
@@ -53,16 +60,21 @@ def without_repeated_text(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def without_benchmark_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = find_benchmark_text(docs, spark.read.parquet(table_path(data_dir, "benchmark")))
-    return docs.select(COLUMNS).join(_stored(leaks.select("doc_id").distinct()), "doc_id", "left_anti")
+    """Drop documents that hold a benchmark item, with or without an id."""
+    docs = _named(docs)
+    leaks = find_benchmark_text(docs.select(F.col("row_key").alias("doc_id"), "text"),
+                                spark.read.parquet(table_path(data_dir, "benchmark")))
+    leaks = _stored(leaks.select(F.col("doc_id").alias("row_key")).distinct())
+    return docs.join(leaks, "row_key", "left_anti").select(COLUMNS)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that the mix takes, with ``taken``: how many words to
-    read from each, starting over at its end."""
-    mix = mix_sources(docs).where("taken > 0").select("doc_id", "taken")
-    return docs.select(COLUMNS).join(mix, "doc_id")
+    read from each, starting over at its end. Equal rows are taken alike."""
+    docs = _named(docs)
+    mix = (mix_sources(docs.select(F.col("row_key").alias("doc_id"), "text", "source"))
+           .groupBy(F.col("doc_id").alias("row_key")).agg(F.max("taken").alias("taken")).where("taken > 0"))
+    return docs.join(mix, "row_key").select(*COLUMNS, "taken")
 
 
 STAGES = [
