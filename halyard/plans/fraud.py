@@ -34,18 +34,11 @@ def unique_claims(claims: DataFrame) -> DataFrame:
     return claims.dropDuplicates(["claim_id"])
 
 
-def prior_claim_counts(claims: DataFrame, days: int = WINDOW_DAYS,
-                       history: DataFrame | None = None) -> DataFrame:
+def prior_claim_counts(claims: DataFrame, days: int = WINDOW_DAYS) -> DataFrame:
     """Per claim with a policy: earlier claims of the policy in
-    [t − days, t) (prior_30d) and at any earlier time (prior_any), counted
-    among ``history`` (default: the claims themselves; a stream passes the
-    claims received so far)."""
+    [t − days, t) (prior_30d) and at any earlier time (prior_any)."""
     c = unique_claims(claims).where(F.col("policy_id").isNotNull())
-    h = c if history is None else unique_claims(
-        history.select("claim_id", "policy_id", "submitted_at")
-        .unionByName(c.select("claim_id", "policy_id", "submitted_at"))
-    ).where(F.col("policy_id").isNotNull())
-    ev = h.select("policy_id", micros("submitted_at").alias("_x"))
+    ev = c.select("policy_id", micros("submitted_at").alias("_x"))
     pts = c.select("policy_id", "claim_id", micros("submitted_at").alias("_x"),
                    F.lit(0).alias("_lag"))
     pts = pts.unionByName(c.select(
@@ -73,14 +66,15 @@ def first_shops(events: DataFrame) -> DataFrame:
 
 def claim_features_of(claims: DataFrame, policies: DataFrame, vehicles: DataFrame,
                       events: DataFrame, risky_shops=RISKY_SHOPS,
-                      history: DataFrame | None = None) -> DataFrame:
-    """The four rule inputs for every claim whose policy and vehicle exist;
-    recent claims are counted among ``history`` when given."""
+                      recent: DataFrame | None = None) -> DataFrame:
+    """The four rule inputs for every claim whose policy and vehicle exist.
+    ``recent`` (``claim_id``, ``recent_claims``) gives the number of recent
+    claims where it is known already, as on a stream."""
     c = unique_claims(claims)
     pol = policies.select("policy_id", "vehicle_id", F.col("start_date").alias("_start"))
     veh = vehicles.select("vehicle_id", "estimated_value")
     base = c.join(pol, "policy_id").join(veh, "vehicle_id")
-    hist = prior_claim_counts(claims, history=history).select(
+    hist = recent if recent is not None else prior_claim_counts(claims).select(
         "claim_id", F.col("prior_30d").alias("recent_claims"))
     elapsed = micros("submitted_at") - micros("_start")
     out = (base.join(hist, "claim_id", "left").join(first_shops(events), "claim_id", "left"))
@@ -396,11 +390,8 @@ FROM claim_events WHERE event_type = 'repair_estimate_added'
 
 
 def claim_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The claims table read as a stream and scored batch by batch against
-    the claims received before it; returns the scored-claims table."""
-    import uuid
-
-    from halyard.session import workspace
+    """The claims table read as a stream and scored as it arrives; returns the
+    scored-claims table."""
     from halyard.streaming.claim_scoring import run_claim_stream, scored_claims_table
 
     base = workspace(spark, "streams", "claim_scoring", uuid.uuid4().hex)

@@ -1,22 +1,72 @@
 """Score claims as they arrive on a stream.
 
-Each micro-batch: claims already scored are skipped (a streaming
-``dropDuplicates`` on claim_id keeps the all-time set), the batch is
-recorded in the received-claims table, claims whose policy or vehicle is
-missing go to the rejected output, and the rest are scored with the rule
-features against the static policies, vehicles and events and the claim
-history received so far. Every table is written into the partition of its
-batch id, so a batch replayed after a failure rewrites the same rows.
+How many claims a policy had in the 30 days before a claim comes from the
+stream's own state: per policy, the times of its last 30 days of claims. No batch
+reads earlier claims again, and what a policy's state holds does not grow with
+time. On a stream that runs all the time, a policy without claims for 30 days
+loses its state; runs that end when all files are read keep it.
+
+Each micro-batch is then checked against the stored policies and vehicles: claims
+whose policy or vehicle is missing go to the rejected output, the others are
+scored with the fraud rules. Every table is written into the partition of its
+batch id, so a batch replayed after a failure rewrites the same rows. Claim ids
+seen before are skipped; their set is the one part of the state that only grows.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from halyard.plans.fraud import claim_features_of, reference_failures, rule_scores
-from halyard.session import path_exists
+from halyard.operators.ordered import DAY_US, micros
+from halyard.plans.fraud import WINDOW_DAYS, claim_features_of, reference_failures, rule_scores
 from halyard.sources.tables import SCHEMAS
+from halyard.streaming.experiment_totals import use_rocksdb
+
+_COUNTED = "claim_id string, policy_id string, claim_amount long, submitted_at timestamp_ntz, recent_claims long"
+
+
+def recent_counts(earlier: np.ndarray, new: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each new time, how many earlier and new times lie in the ``window``
+    before it, and the times that later ones can still ask for."""
+    times = np.sort(np.concatenate((earlier, new)))
+    counts = np.searchsorted(times, new) - np.searchsorted(times, new - window)
+    return counts, times[times >= times[-1] - window]
+
+
+def _count_recent(window: int, expire: bool):
+    def run(key: tuple, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        claims = pd.concat(chunks)
+        if key[0] is None:  # no policy, nothing to count
+            claims["recent_claims"] = 0
+        else:
+            earlier = np.frombuffer(state.get[0], np.int64) if state.exists else np.zeros(0, np.int64)
+            claims["recent_claims"], kept = recent_counts(earlier, claims["at"].to_numpy(), window)
+            state.update((kept.tobytes(),))
+            if expire:
+                state.setTimeoutDuration(window // 1000)
+        yield claims.drop(columns="at")
+    return run
+
+
+def with_recent_claims(stream: DataFrame, days: int = WINDOW_DAYS, expire: bool = False) -> DataFrame:
+    """Add ``recent_claims``, the policy's claims received so far that were
+    submitted in the ``days`` days before. A claim that arrives after later ones
+    of its policy may miss claims that have left the state by then. ``expire``
+    drops the state of quiet policies; Spark then starts batches without new
+    data, so a query with it never ends by itself."""
+    return (stream.select("claim_id", "policy_id", "claim_amount", "submitted_at", micros("submitted_at").alias("at"))
+            .groupBy("policy_id").applyInPandasWithState(
+                _count_recent(days * DAY_US, expire), _COUNTED, "times binary", "append",
+                "ProcessingTimeTimeout" if expire else "NoTimeout"))
 
 
 def _write(df: DataFrame, path: str) -> None:
@@ -24,53 +74,50 @@ def _write(df: DataFrame, path: str) -> None:
      .partitionBy("batch_id").parquet(path))
 
 
-def _earlier(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    if not path_exists(spark, path):  # nothing received yet
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).where(F.col("batch_id") < batch_id).drop("batch_id")
-
-
 def claim_batch_writer(out: str, policies: DataFrame, vehicles: DataFrame, events: DataFrame):
-    received, scored = out + "/received", out + "/scored"
-    rejected, log = out + "/rejected", out + "/scoring_log"
-
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
             bid = F.lit(batch_id).cast("long").alias("batch_id")
-            _write(batch.select("claim_id", "policy_id", "submitted_at", bid), received)
-            history = _earlier(spark, received, batch_id,
-                               "claim_id string, policy_id string, submitted_at timestamp_ntz")
-            feats = claim_features_of(batch, policies, vehicles, events, history=history)
-            s = rule_scores(feats).join(feats.select("claim_id"), "claim_id").join(
-                batch.select("claim_id", "submitted_at"), "claim_id")
-            _write(s.select("claim_id", "submitted_at", "rule_score", "high_amount",
-                            "early_claim", "repeat_claims", "risky_shop", bid), scored)
-            _write(reference_failures(batch, policies, vehicles).select("*", bid), rejected)
-            _write(s.select("claim_id", F.lit("fraud_scored").alias("event_type"),
-                            F.col("submitted_at").alias("timestamp"),
-                            F.col("rule_score").alias("score"), bid), log)
+            own_events = events.join(batch.select("claim_id"), "claim_id", "left_semi")
+            feats = claim_features_of(batch.drop("recent_claims"), policies, vehicles, own_events,
+                                      recent=batch.select("claim_id", "recent_claims"))
+            scored = rule_scores(feats).join(batch.select("claim_id", "submitted_at"), "claim_id")
+            _write(scored.select("claim_id", "submitted_at", "rule_score", "high_amount", "early_claim",
+                                 "repeat_claims", "risky_shop", bid), out + "/scored")
+            _write(reference_failures(batch, policies, vehicles).select("*", bid), out + "/rejected")
+            _write(scored.select("claim_id", F.lit("fraud_scored").alias("event_type"),
+                                 F.col("submitted_at").alias("timestamp"),
+                                 F.col("rule_score").alias("score"), bid), out + "/scoring_log")
         finally:
             batch.unpersist()
 
     return write
 
 
-def run_claim_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                     policies: DataFrame, vehicles: DataFrame, events: DataFrame,
-                     file_glob: str | None = None, max_files: int | None = None) -> None:
+def start_claim_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
+                       policies: DataFrame, vehicles: DataFrame, events: DataFrame, file_glob: str | None = None,
+                       max_files: int | None = None, interval: str | None = None) -> StreamingQuery:
+    """Start scoring the claims that arrive in ``source``: every ``interval``
+    (such as "1 minute"), or until all files that are there have been read."""
+    use_rocksdb(spark)
     reader = spark.readStream.schema(SCHEMAS["claims"])
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    stream = reader.parquet(source).dropDuplicates(["claim_id"])
-    q = (stream.writeStream.foreachBatch(claim_batch_writer(out, policies, vehicles, events))
-         .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    stream = with_recent_claims(reader.parquet(source).dropDuplicates(["claim_id"]), expire=interval is not None)
+    writer = (stream.writeStream.foreachBatch(claim_batch_writer(out, policies, vehicles, events))
+              .option("checkpointLocation", checkpoint))
+    return (writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)).start()
+
+
+def run_claim_stream(*args, **kwargs) -> None:
+    """Score all claims that have arrived since the last run, with the
+    arguments of :func:`start_claim_stream`, and wait for the end."""
+    start_claim_stream(*args, **kwargs).awaitTermination()
 
 
 def scored_claims_table(spark: SparkSession, out: str) -> DataFrame:

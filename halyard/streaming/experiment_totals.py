@@ -28,7 +28,7 @@ USERS = "experiment_id string, variant string, user_id string, timestamp timesta
 TOTALS = ["users", "impressions", "clicks", "latency_sum"]
 
 
-def _use_rocksdb(spark: SparkSession) -> None:
+def use_rocksdb(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if spark.conf.get(key, None) in (None, "",
                                      "org.apache.spark.sql.execution.streaming.state."
@@ -166,7 +166,7 @@ def run_totals_stream(spark: SparkSession, source: str, snapshots: str, checkpoi
                       max_files: int | None = None, file_glob: str | None = None) -> None:
     """Process everything available in ``source`` and stop; a later call
     with the same checkpoint continues with files not yet read."""
-    _use_rocksdb(spark)
+    use_rocksdb(spark)
     stream = event_stream(spark, source, max_files, file_glob)
     q = ((stream if policy == "strict" else unique_rows(stream)).writeStream
          .foreachBatch(make_batch_writer(snapshots, policy, decisions))
