@@ -8,7 +8,9 @@ first. The rest is drawn by weighted sampling without replacement
 quality weight, and the smallest keys are taken up to the source's budget.
 
 The keys are hashes of the document id, so that reruns agree. Running sums go
-by slices of the key range, so a source of any size is spread over many tasks.
+by slices of the key range, so a source of any size is spread over many tasks. The
+slices follow the distribution that the source's quality weights give its keys, and
+so hold about as many documents each.
 """
 
 from __future__ import annotations
@@ -56,9 +58,21 @@ def source_targets(totals: DataFrame, weights: Sequence[float], share: float, ma
             .select("source", "source_size", "target"))
 
 
+def _with_slices(sized: DataFrame, slices: int) -> DataFrame:
+    """Add ``slice``, which rises with ``key``: the share of the source's keys
+    expected below it, times ``slices``. Weights count to a quarter of an octave, so
+    that a source has few different ones."""
+    rounded = F.pow(F.lit(2.0), F.round(4 * F.log2("weight")) / 4)
+    shapes = (sized.groupBy("source", rounded.alias("w")).agg(F.count(F.lit(1)).alias("n"))
+              .groupBy(F.col("source").alias("s")).agg(F.array_sort(F.collect_list(F.struct("w", "n"))).alias("weights"), F.sum("n").alias("rows")))
+    below = F.aggregate("weights", F.lit(0.0), lambda total, x: total + x["n"] * (1 - F.exp(-x["w"] * F.col("key"))))
+    return (sized.join(shapes, F.col("source").eqNullSafe(F.col("s")))
+            .select("doc_id", "source", "size", "key", F.floor(below / F.col("rows") * slices).cast("int").alias("slice")))
+
+
 def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
                 max_epochs: float = 2, quality: Column | None = None, seed: int = 17,
-                slices: int = 1024) -> DataFrame:
+                slice_rows: int = 20_000) -> DataFrame:
     """How many words of each document the mix takes.
 
     The mix has ``share`` times the words of all documents. Returns ``doc_id``,
@@ -67,16 +81,18 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     more if drawn; the last document drawn in a source gives its first words
     only, so that the source meets its target. Null and empty texts have size 0
     and give nothing. A null source counts as a source of its own, and other
-    columns are ignored."""
+    columns are ignored. Rows that repeat an id have the same key: each counts, the
+    larger first, and only the budget's end can fall between them."""
     spark = documents.sparkSession
     text = F.col("text")
     key = -F.log((F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52))
     sized = documents.select(
         "doc_id", "source", F.coalesce(F.regexp_count(text, F.lit(WORD_PATTERN)), F.lit(0)).cast("long").alias("size"),
-        (key / (clean_share(text) if quality is None else quality)).alias("key"))
+        (clean_share(text) if quality is None else quality).alias("weight")).withColumn("key", key / F.col("weight"))
     path = fresh_path(spark, "mixing")
     sized.write.parquet(path)
-    sized = spark.read.parquet(path).withColumn("slice", F.floor((1 - F.exp(-F.col("key"))) * slices).cast("int"))
+    sized = spark.read.parquet(path)
+    sized = _with_slices(sized, sized.count() // slice_rows + 1)
 
     per_slice = sized.groupBy("source", "slice").agg(F.sum("size").alias("slice_size"))
     targets = source_targets(per_slice.groupBy("source").agg(F.sum("slice_size").alias("source_size")),
@@ -85,7 +101,7 @@ def mix_sources(documents: DataFrame, weights: Sequence[float] = (3, 1, 2), shar
     offsets = (per_slice.withColumn("before", F.coalesce(F.sum("slice_size").over(before), F.lit(0)))
                .join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s")))
                .select(F.col("source").alias("s"), F.col("slice").alias("n"), "before", "source_size", "target"))
-    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    within = Window.partitionBy("source", "slice").orderBy("key", "doc_id", F.desc("size")).rowsBetween(Window.unboundedPreceding, -1)
     words = F.round("target").cast("long")
     epochs = F.when(F.col("source_size") > 0, F.floor(words / F.col("source_size"))).otherwise(0)
     rest = words - epochs * F.col("source_size") - F.col("before") - F.col("inside")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from halyard.llm.decontamination import MASKS, Items, find_benchmark_text, tokens
 from halyard.llm.language import codewords, identify_language
 from halyard.llm.licenses import TEMPLATES, find_licenses
-from halyard.llm.mixing import mix_sources
+from halyard.llm.mixing import _with_slices, mix_sources
 from halyard.llm.quality_model import isotonic, score_quality
 from halyard.llm.quality_rules import RULES, quality_verdicts
 from halyard.llm.symbols import text_arrays
@@ -179,3 +179,13 @@ def test_language_of_many_short_texts(spark):
                                       F.lit("en").alias("lang"))
     got = identify_language(docs, F.lit(True)).groupBy("lang_pred").count().collect()
     assert dict(map(tuple, got)) == {"en": 20_000, "und": 10_000}
+
+
+def test_slices_of_a_source_are_even(spark):
+    u = (F.pmod(F.xxhash64("id"), F.lit(1 << 40)) + 0.5) / float(1 << 40)
+    weight = F.when(F.col("id") % 3 == 0, 0.05).when(F.col("id") % 3 == 1, 0.4).otherwise(1.0)
+    docs = spark.range(40_000).select(F.col("id").alias("doc_id"), F.lit(None).cast("string").alias("source"), F.lit(1).alias("size"),
+                                      weight.alias("weight"), (-F.log(u) / weight).alias("key"))
+    rows = _with_slices(docs, 20).groupBy("slice").agg(F.count("*"), F.min("key"), F.max("key")).orderBy("slice").collect()
+    assert len(rows) == 20 and all(1700 < r[1] < 2300 for r in rows)
+    assert all(a[3] <= b[2] for a, b in zip(rows, rows[1:]))
