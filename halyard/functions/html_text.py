@@ -20,6 +20,7 @@ CLOSES_P = {"address", "article", "aside", "blockquote", "center", "details", "d
             "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "main", "menu", "nav", "ol", "p",
             "pre", "section", "summary", "table", "ul", "li", "dd", "dt", "plaintext",
             "listing", "xmp"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 RAW = {"script", "style", "template", "noscript", "textarea", "title"}
 
 
@@ -57,11 +58,12 @@ class _Page(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in CLOSES_P:
             self._close_p()
+        if tag in HEADINGS and self.stack and self.stack[-1][0] in HEADINGS:
+            self.stack.pop()
         if tag == "li":
-            self._pop_if_open("li")
+            self._close_item({"li"})
         if tag in ("dd", "dt"):
-            self._pop_if_open("dd")
-            self._pop_if_open("dt")
+            self._close_item({"dd", "dt"})
         if tag in VOID:
             return
         k = self._open(tag)
@@ -76,9 +78,13 @@ class _Page(HTMLParser):
             self.paragraphs.append(p)
             self.by_id[k] = p
 
-    def _pop_if_open(self, tag):
-        if self._has(tag):
-            self._pop_until(tag)
+    def _close_item(self, tags):
+        """Close the open list item, unless it lies outside another block."""
+        for tag, _ in reversed(self.stack):
+            if tag in tags:
+                self._pop_until(tag)
+            if tag in tags or tag in CLOSES_P - {"address", "div", "p"}:
+                return
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)
@@ -92,8 +98,13 @@ class _Page(HTMLParser):
             p = {"id": k, "in_article": False, "texts": []}
             self.paragraphs.append(p)
             self.by_id[k] = p
-        if self._has(tag):
-            self._pop_until(tag)
+        if tag == "li":
+            self._close_item({"li"})
+        elif self._has(tag):
+            inner = [t for t, _ in self.stack[::-1]]
+            # an inline element ends without the blocks inside it
+            if tag in CLOSES_P or not CLOSES_P & set(inner[:inner.index(tag)]):
+                self._pop_until(tag)
 
     def handle_data(self, data):
         if any(t in RAW for t, _ in self.stack):

@@ -510,7 +510,7 @@ def lift_timeline(events: DataFrame) -> DataFrame:
     rows = (normalise_events(events.where((F.col("event_type") == "user_response") & F.col("timestamp").isNotNull()))
             .where(F.col("variant").isin(*arms)).withColumn("day", F.to_date("timestamp")))
     # a user counts from the first day on
-    users = (rows.groupBy("experiment_id", "variant", "user_id").agg(F.min("day").alias("day"))
+    users = (rows.where("user_id is not null").groupBy("experiment_id", "variant", "user_id").agg(F.min("day").alias("day"))
              .groupBy("experiment_id", "day").agg(*[F.count_if(F.col("variant") == a).alias(f"u_{a}") for a in arms]))
     days = rows.groupBy("experiment_id", "day").agg(*[
         F.coalesce(F.sum(F.when(F.col("variant") == a, F.col("clicked"))), F.lit(0)).alias(f"c_{a}") for a in arms])

@@ -17,7 +17,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
 
     Numbers may use ``decimal`` as their point, and days are written as
     ``dates``. The words in ``nulls`` mean a missing number or date; in a text
-    column they stay text. Fields in double quotes may hold separators, quotes
+    column they stay text; there "" is empty text and nothing at all is null. Fields in double quotes may hold separators, quotes
     (doubled) and line breaks. Fields beyond the schema are ignored. A number
     or date that cannot be read stops the job."""
     raw = StructType()
@@ -26,7 +26,7 @@ def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str
     text = (spark.read.schema(raw).option("sep", sep).option("quote", '"').option("escape", '"')
             .option("multiLine", True).option("encoding", encoding).option("enforceSchema", True)
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .option("maxCharsPerColumn", -1).csv(path))
+            .option("maxCharsPerColumn", -1).option("nullValue", "\u0000").csv(path))
 
     def typed(name: str, kind) -> Column:
         value = F.when(~F.trim(name).isin(*nulls), F.trim(name))

@@ -16,3 +16,11 @@ def test_no_h1_skipped_and_all_p_without_article():
     assert extract_article(None) is None
     t, text, n = extract_article("<h1>T</h1><p>a</p><p></p></p><p>b")
     assert (t, text, n) == ("T", "a b", 2)
+
+
+def test_text_after_wrongly_nested_tags():
+    # made-up pages
+    assert extract_article("<h1>T</h1><b><p>one</b> two</p>")[1] == "onetwo"
+    assert extract_article("<h1>Title<h2>Part</h2><p>text</p>")[:2] == ("Title", "text")
+    page = "<h1>T</h1><ul><li><article><ul><li>a<li>b</ul><p>kept</p></article><li><p>outside</p></ul>"
+    assert extract_article(page)[1:] == ("kept", 1)

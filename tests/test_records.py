@@ -59,7 +59,13 @@ def test_class_sample_is_exact_and_repeatable(spark):
 
 def test_delimited_fields_keep_their_text(spark, tmp_path):
     # a delivery made up for this test
-    (tmp_path / "a.txt").write_text('1;7;1234,5;05/03/2024;"a;""b""\n ü ";;\n2;7;N/A;31/12/2023; NA ;;\n3;8;;01/01/2024;null;;\n')
+    (tmp_path / "a.txt").write_text('1;7;1234,5;05/03/2024;"a;""b""\n ü ";;\n2;7;N/A;31/12/2023; NA ;;\n3;8;;01/01/2024;null;;\n4;8;;01/01/2024;"";;\n5;8;;01/01/2024;;;\n')
     got = [tuple(r) for r in read_delimited(spark, str(tmp_path), SCHEMAS["payments"]).orderBy("payment_id").collect()]
     assert got == [(1, 7, 1234.5, dt.date(2024, 3, 5), 'a;"b"\n ü '), (2, 7, None, dt.date(2023, 12, 31), " NA "),
-                   (3, 8, None, dt.date(2024, 1, 1), "null")]
+                   (3, 8, None, dt.date(2024, 1, 1), "null"), (4, 8, None, dt.date(2024, 1, 1), ""), (5, 8, None, dt.date(2024, 1, 1), None)]
+
+
+def test_responses_without_a_user_are_no_user(spark):
+    rows = [(str(i), "user_response", dt.datetime(2024, 3, 1), user, "e", "control", "m", None, None, 1) for i, user in enumerate(["a", None, "a"])]
+    got = experiments.lift_timeline(spark.createDataFrame(rows, SCHEMAS["exp_events"])).first()
+    assert (got.users_control, got.clicks_control) == (1, 3)
