@@ -1,10 +1,12 @@
-"""Tag documents of films, the input of content-based recommendation."""
+"""Tag documents of films and recommendations from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from halyard.operators.neighbours import nearest_neighbours
+from halyard.plans.news import STOP_WORDS, count_vectors, porter_stem, top_terms
 from halyard.sources.tables import read_table
 
 
@@ -31,5 +33,33 @@ def item_tags_of(movies: DataFrame, credits: DataFrame, cast: int = 3) -> DataFr
     return joined.select("movie_id", "title", F.lower(F.array_join(tags, " ")).alias("tags"))
 
 
+def film_terms(tags: DataFrame) -> DataFrame:
+    """Stemmed terms of each film's tags with their counts; single characters
+    and stop words are left out."""
+    pieces = tags.select("movie_id", F.explode(F.split("tags", r"[^\p{L}\p{N}]+")).alias("piece")).where("piece <> ''")
+    counts = pieces.groupBy("movie_id", "piece").agg(F.count(F.lit(1)).alias("n"))
+    stems = counts.select("piece").distinct().withColumn("term", porter_stem("piece"))  # each word is stemmed once
+    return (counts.join(stems.where((F.length("term") > 1) & ~F.col("term").isin(*STOP_WORDS)), "piece")
+            .groupBy(F.col("movie_id").alias("article_id"), "term").agg(F.sum("n").alias("count")))
+
+
+def recommendations_of(movies: DataFrame, credits: DataFrame, n: int = 5, max_features: int = 5000) -> DataFrame:
+    """The ``n`` most similar other films of every film by the cosine of their
+    term counts. Films without credits, overview, keywords or crew are left out."""
+    movies = (movies.where("overview is not null and keywords is not null")
+              .join(credits.where("crew is not null").select("movie_id"), "movie_id", "left_semi"))
+    counts = film_terms(item_tags_of(movies, credits))
+    counts = counts.join(F.broadcast(top_terms(counts, max_features)), "term", "left_semi")  # at most max_features rows
+    near = nearest_neighbours(count_vectors(counts), n, max_features, min_score=0.0, digits=9)
+    titles = movies.select("movie_id", "title")
+    return (near.select(F.col("id").alias("movie_id"), F.col("rank").cast("int"), F.col("other").alias("recommended_id"), F.col("score").alias("cosine"))
+            .join(titles, "movie_id").join(titles.select(F.col("movie_id").alias("recommended_id"), F.col("title").alias("recommended_title")), "recommended_id")
+            .select("movie_id", "title", "rank", "recommended_id", "recommended_title", "cosine"))
+
+
+def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return recommendations_of(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"))
+
+
 def item_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_tags_of(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "credits"))
