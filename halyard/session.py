@@ -73,3 +73,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     so that a failing store is never taken for an empty one."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
     return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what lies directly in a folder; none if it is not there."""
+    if not path_exists(spark, path):
+        return []
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = target.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(target)
+    return [status.getPath().toString() for status in found]
+
+
+def content_state(spark: SparkSession, path: str) -> str:
+    """Text that changes when a file or folder is written anew: its size and
+    time of change."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    return f"{files.getContentSummary(target).getLength()} {files.getFileStatus(target).getModificationTime()}"
