@@ -26,9 +26,11 @@ from halyard.functions.porter import stem
 from halyard.plans.news import score_with, stratified_split, word_list
 from halyard.session import fresh_path
 
-#: Stems that a model holds at most (the most frequent ones; more than any
-#: language has in use), and the target code of positive posts.
-MOST_STEMS, POSITIVE = 1 << 22, 4
+#: The target code of positive posts.
+POSITIVE = 4
+#: Every stem of the training posts is a feature; this is the longest vector
+#: that MLlib can hold.
+ALL_STEMS = 2 ** 31 - 1
 
 
 @lru_cache(1 << 16)
@@ -73,7 +75,7 @@ def train_sentiment(posts: DataFrame, model_path: str, report_path: str, c: floa
     data = spark.read.parquet(path)
     train = data.where(F.col("split") == "train")
 
-    tf = CountVectorizer(inputCol="_stems", outputCol="_tf", vocabSize=MOST_STEMS).fit(train)
+    tf = CountVectorizer(inputCol="_stems", outputCol="_tf", vocabSize=ALL_STEMS).fit(train)
     idf = IDF(inputCol="_tf").fit(tf.transform(train)).idf.toArray() + 1
     weigh = ElementwiseProduct(scalingVec=Vectors.dense(np.asarray(idf)), inputCol="_tf", outputCol="_tfidf")
     features = PipelineModel(stages=[tf, weigh, Normalizer(p=2.0, inputCol="_tfidf", outputCol="features")])
