@@ -34,6 +34,8 @@ LEAST_TOKENS = 9
 PASSAGE, SHIFT = 50, 10
 #: Benchmark text that one pass carries to the tasks.
 SLICE_BYTES = 32_000_000
+#: Common seeds and tokens of laid-over items that a task holds at a time.
+MOST_HITS, MOST_TOKENS = 1_000_000, 4_000_000
 
 _NO_TOKEN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 
@@ -54,14 +56,22 @@ def seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(out)
 
 
+def different(columns: np.ndarray) -> np.ndarray:
+    """The distinct columns, in order of their first, second and third value."""
+    columns = columns[:, np.lexsort(columns[::-1])]
+    new = np.ones(columns.shape[1], bool)
+    new[1:] = (np.diff(columns, axis=1) != 0).any(axis=0)
+    return columns[:, new]
+
+
 class Items:
     """Seeds and tokens of some benchmark items, ready for look-ups."""
 
-    def __init__(self, ids: Sequence[int], texts: Sequence[str], masks: Sequence[str]):
-        self.ids = np.array(ids, np.int64)
-        self.words, self.at = tokens(*text_arrays(pa.array(texts, pa.string())))
-        owner = np.repeat(np.arange(len(ids)), np.diff(self.at))
-        size = np.diff(self.at)
+    def __init__(self, ids: np.ndarray, words: np.ndarray, at: np.ndarray, masks: Sequence[str]):
+        self.ids, self.words, self.at, self.masks = ids, words, at, masks
+        self.halves: list[Items] = []
+        size = np.diff(at)
+        owner = np.repeat(np.arange(len(ids)), size)
         self.tables = []
         short = [("1" * n, size == n) for n in range(1, LEAST_TOKENS) if (size == n).any()]
         for mask, meant in [*((m, size >= LEAST_TOKENS) for m in masks), *short]:
@@ -74,22 +84,56 @@ class Items:
             quick[found[order] >> np.uint64(44)] = True
             self.tables.append((mask, found[order], order, quick))
 
+    @classmethod
+    def of_texts(cls, ids: Sequence[int], texts: Sequence[str], masks: Sequence[str]) -> Items:
+        return cls(np.array(ids, np.int64), *tokens(*text_arrays(pa.array(texts, pa.string()))), masks)
+
+    def part(self, low: int, high: int) -> Items:
+        """The items from number ``low`` to before ``high``."""
+        at = self.at[low:high + 1]
+        return Items(self.ids[low:high], self.words[at[0]:at[-1]], at - at[0], self.masks)
+
     def overlaps(self, words: np.ndarray, at: np.ndarray, least: float) -> np.ndarray:
         """Columns of text, item, matching tokens and tokens of the item, for
-        every place where a text holds enough of an item."""
-        pairs = []
+        every place where a text holds enough of an item.
+
+        Where many items share words that a text repeats, the items are taken in
+        halves until a portion has at most ``MOST_HITS`` common seeds."""
+        hits = []
         for mask, keys, places, quick in self.tables:
             found = seeds(words, mask)
             maybe = np.flatnonzero(quick[found >> np.uint64(44)])
             low, high = np.searchsorted(keys, found[maybe]), np.searchsorted(keys, found[maybe], "right")
-            times = high - low
-            nth = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
-            pairs.append(np.stack([np.repeat(maybe, times), places[np.repeat(low, times) + nth]]))
-        here, there = np.concatenate(pairs, axis=1)
-        item = np.searchsorted(self.at, there, "right") - 1
-        text = np.searchsorted(at, here, "right") - 1
-        laid = np.unique(np.stack([text, item, here - (there - self.at[item])]), axis=1)
-        text, item, start = laid
+            known = high > low
+            hits.append((places, maybe[known], low[known], (high - low)[known]))
+        if len(self.ids) > 1 and sum(times.sum() for *_, times in hits) > MOST_HITS:
+            middle = len(self.ids) // 2
+            self.halves = self.halves or [self.part(0, middle), self.part(middle, len(self.ids))]
+            first, second = [half.overlaps(words, at, least) for half in self.halves]
+            second[1] += middle
+            return np.concatenate([first, second], axis=1)
+
+        ways = [np.zeros((3, 0), np.int64)]
+        for places, maybe, low, times in hits:
+            # one item alone may have many hits, but few ways to lie over a text
+            cuts = np.flatnonzero(np.diff(np.cumsum(times) // MOST_HITS)) + 1
+            for here, start, n in zip(*(np.split(x, cuts) for x in (maybe, low, times))):
+                nth = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+                here, there = np.repeat(here, n), places[np.repeat(start, n) + nth]
+                item = np.searchsorted(self.at, there, "right") - 1
+                text = np.searchsorted(at, here, "right") - 1
+                ways.append(different(np.stack([text, item, here - (there - self.at[item])])))
+        ways = different(np.concatenate(ways, axis=1))
+        # whole pairs of text and item, as their ways are judged together
+        new = np.flatnonzero((np.diff(ways[:2], axis=1) != 0).any(axis=0)) + 1
+        filled = np.cumsum(np.diff(self.at)[ways[1]]) // MOST_TOKENS
+        cuts = new[np.diff(filled[new - 1], prepend=0) > 0]
+        return np.concatenate([self.enough(part, words, at, least) for part in np.split(ways, cuts, axis=1)], axis=1)
+
+    def enough(self, ways: np.ndarray, words: np.ndarray, at: np.ndarray, least: float) -> np.ndarray:
+        """Lay items over texts in the given ways (text, item and first place, in
+        that order) and keep what agrees well enough."""
+        text, item, start = ways
         size = np.diff(self.at)[item]
         row = np.repeat(np.arange(len(item)), size)
         nth = np.arange(size.sum()) - np.repeat(np.cumsum(size) - size, size)
@@ -98,7 +142,6 @@ class Items:
         same = inside & (words[np.clip(place, 0, max(len(words) - 1, 0))] == self.words[self.at[item[row]] + nth]) if len(row) else inside
         matched = np.bincount(row, weights=same, minlength=len(item)).astype(np.int64)
 
-        # np.unique left the ways in the order of text, item and offset
         new = np.ones(len(item), bool)
         new[1:] = (np.diff(text) != 0) | (np.diff(item) != 0) | (np.diff(start) > SHIFT)
         first = np.flatnonzero(new)
@@ -149,7 +192,7 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, least: float
         sent = spark.sparkContext.broadcast(([r[0] for r in rows], [r[1] for r in rows]))
 
         def run(batches: Iterator[pa.RecordBatch], sent=sent) -> Iterator[pa.RecordBatch]:
-            known = Items(*sent.value, masks)
+            known = Items.of_texts(*sent.value, masks)
             for batch, data, bounds in text_steps(batches):
                 text, item, matched, size = known.overlaps(*tokens(data, bounds), least)
                 ids = batch.column("doc_id").to_numpy(zero_copy_only=False)

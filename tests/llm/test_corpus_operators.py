@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from halyard.llm import decontamination
 from halyard.llm.decontamination import MASKS, Items, find_benchmark_text, tokens
 from halyard.llm.language import codewords, identify_language
 from halyard.llm.licenses import TEMPLATES, find_licenses
@@ -114,7 +115,7 @@ def test_benchmark_text_is_found_with_changed_words(spark, strange):
 
 def held(item, texts):
     """Numbers of the texts that hold the item."""
-    return set(Items([1], [item], MASKS).overlaps(*tokens(*text_arrays(pa.array(texts))), 0.7)[0].tolist())
+    return set(Items.of_texts([1], [item], MASKS).overlaps(*tokens(*text_arrays(pa.array(texts))), 0.7)[0].tolist())
 
 
 def test_every_pattern_of_changed_words_is_found():
@@ -134,6 +135,41 @@ def test_long_passages_and_shifted_parts_are_found():
     assert held(" ".join(words[:20]), [" ".join(words[:10] + ["new"] + words[10:20]), " ".join(words[:10])]) == {0}
 
 
+def test_items_with_a_common_opening_are_taken_in_portions(monkeypatch):
+    # made-up questions that all open alike, and a text that repeats the opening
+    opening = "which of the following statements is "
+    items = [opening + " ".join(f"w{i * k % 97}" for k in range(1, 25)) for i in range(1, 60)]
+    text = (opening + "true ") * 40 + items[7] + " " + opening + items[50].removeprefix(opening).replace("w4 ", "other ")
+    laid = []
+    enough = Items.enough
+    monkeypatch.setattr(Items, "enough", lambda self, ways, *rest: laid.append(ways.shape[1]) or enough(self, ways, *rest))
+
+    def found():
+        laid.clear()
+        got = Items.of_texts(range(59), items, MASKS).overlaps(*tokens(*text_arrays(pa.array(["", text]))), 0.7)
+        return sorted(map(tuple, got.T.tolist()))
+
+    want = found()
+    assert {(1, 7), (1, 50)} == {row[:2] for row in want} and len(laid) == 1
+    whole = laid[0]
+    monkeypatch.setattr(decontamination, "MOST_HITS", 2000)
+    monkeypatch.setattr(decontamination, "MOST_TOKENS", 5000)
+    assert found() == want and max(laid) < whole / 8
+
+
+def test_each_license_template_names_itself(spark):
+    rows, names = [], {}
+    for i, (name, text) in enumerate(TEMPLATES):
+        words = text.split()
+        names[2 * i] = name
+        rows.append((2 * i, "some words before " + text + " and some after"))
+        if len(words) > 25:  # with a word changed
+            names[2 * i + 1] = name
+            rows.append((2 * i + 1, " ".join([*words[:3], "changed", *words[4:]])))
+    got = find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: r.license for r in got} == names and len(got) == len(names)
+
+
 def test_license_notices(spark, strange):
     docs = strange.unionAll(spark.createDataFrame([
         (60, "words of the text\nReleased under the MIT license. more words"),
@@ -154,7 +190,7 @@ def test_license_notices_with_edits_in_the_middle(spark):
                 want.add((len(rows), name, 1))
                 rows.append((len(rows), " ".join(["Some", "text.", *words[:half], *middle, *words[half + 1:], "More", "text."])))
     got = {(r.doc_id, r.license, r.notices) for r in find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
-    assert len(want) == 9 and got == want
+    assert len(want) == 36 and got == want
 
 
 def test_mix_meets_targets(spark, strange):
