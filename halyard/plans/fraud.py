@@ -22,7 +22,7 @@ from halyard.operators.isolation import fit_forest, score_forest
 from halyard.operators.ordered import DAY_US, micros, rows_before
 from halyard.operators.quantiles import exact_quantiles
 from halyard.session import workspace
-from halyard.sources.tables import read_table
+from halyard.sources.tables import read_table, stream_source
 
 RISKY_SHOPS = ["QuickFix Garage"]
 WINDOW_DAYS = 30
@@ -396,7 +396,7 @@ def claim_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     base = workspace(spark, "streams", "claim_scoring", uuid.uuid4().hex)
     _, p, v, e = _four(spark, data_dir)
-    run_claim_stream(spark, data_dir, base + "/out", base + "/checkpoint", p, v, e,
-                     file_glob="claims.parquet")
+    source, files = stream_source(spark, data_dir, "claims")
+    run_claim_stream(spark, source, base + "/out", base + "/checkpoint", p, v, e, file_glob=files)
     return scored_claims_table(spark, base + "/out").select("claim_id", "submitted_at",
                                                             "rule_score")

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from conftest import SMALL
-from halyard.plans.fraud import claim_features_of, reference_failures, rule_scores
+from halyard.plans.fraud import claim_features_of, claim_stream_scoring, reference_failures, rule_scores
 from halyard.streaming.claim_scoring import recent_counts, run_claim_stream
 
 COLUMNS = ["claim_id", "rule_score", "high_amount", "early_claim", "repeat_claims", "risky_shop"]
@@ -48,3 +48,10 @@ def test_state_keeps_one_window():
     assert counts.tolist() == [25] * 10
     counts, _ = recent_counts(np.array([5, 5]), np.array([5, 30, 31]), 25)
     assert counts.tolist() == [0, 3, 1]  # the window's start counts, the claim's own time does not
+
+
+def test_table_of_many_files(spark, tmp_path):
+    for table in ("claims", "policies", "vehicles", "claim_events"):
+        spark.read.parquet(os.path.join(SMALL, table + ".parquet")).repartition(3).write.parquet(str(tmp_path / (table + ".parquet")))
+    want = claim_stream_scoring(spark, SMALL).collect()
+    assert len(want) > 0 and sorted(claim_stream_scoring(spark, str(tmp_path)).collect()) == sorted(want)
