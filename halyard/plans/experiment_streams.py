@@ -15,10 +15,10 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from halyard.session import workspace
+from halyard.sources.tables import stream_source
 from halyard.streaming.experiment_totals import (latest_decisions, latest_snapshot,
                                                  run_totals_stream)
 
-EVENT_FILE = "exp_events.parquet"
 SNAPSHOT_COLUMNS = ["experiment_id", "variant", "users", "impressions", "clicks",
                     "latency_sum", "ctr", "avg_latency_ms"]
 
@@ -30,7 +30,8 @@ def _dirs(spark: SparkSession, name: str) -> tuple[str, str, str]:
 
 def incremental_experiment_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps, ckpt, _ = _dirs(spark, "experiment_totals")
-    run_totals_stream(spark, data_dir, snaps, ckpt, file_glob=EVENT_FILE)
+    source, files = stream_source(spark, data_dir, "exp_events")
+    run_totals_stream(spark, source, snaps, ckpt, file_glob=files)
     return latest_snapshot(spark, snaps).select(*SNAPSHOT_COLUMNS)
 
 
@@ -45,5 +46,5 @@ def strict_totals(spark: SparkSession, deliveries: Iterable[str]) -> DataFrame:
 
 def experiment_stream_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps, ckpt, dec = _dirs(spark, "experiment_decisions")
-    run_totals_stream(spark, data_dir, snaps, ckpt, file_glob=EVENT_FILE, decisions=dec)
+    run_totals_stream(spark, data_dir, snaps, ckpt, file_glob="exp_events.parquet", decisions=dec)
     return latest_decisions(spark, dec)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import SMALL
 from halyard.plans import experiments as ex
+from halyard.plans.experiment_streams import incremental_experiment_metrics
 from halyard.streaming.experiment_totals import latest_snapshot, run_totals_stream
 
 
@@ -75,3 +76,13 @@ def test_merge_stops_if_the_target_cannot_be_read(spark, tmp_path):
         part.write_bytes(b"not a table")
     with pytest.raises(Exception):
         merge_insert_new(spark, target, rows, "id")
+
+
+def _many_files(spark, folder) -> str:
+    spark.read.parquet(os.path.join(SMALL, "exp_events.parquet")).repartition(3).write.parquet(str(folder / "exp_events.parquet"))
+    return str(folder)
+
+
+def test_totals_of_a_table_of_many_files(spark, tmp_path):
+    got = incremental_experiment_metrics(spark, _many_files(spark, tmp_path))
+    assert _rows(got) == _rows(incremental_experiment_metrics(spark, SMALL))
