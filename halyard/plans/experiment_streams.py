@@ -46,5 +46,6 @@ def strict_totals(spark: SparkSession, deliveries: Iterable[str]) -> DataFrame:
 
 def experiment_stream_decisions(spark: SparkSession, data_dir: str) -> DataFrame:
     snaps, ckpt, dec = _dirs(spark, "experiment_decisions")
-    run_totals_stream(spark, data_dir, snaps, ckpt, file_glob="exp_events.parquet", decisions=dec)
+    source, files = stream_source(spark, data_dir, "exp_events")
+    run_totals_stream(spark, source, snaps, ckpt, file_glob=files, decisions=dec)
     return latest_decisions(spark, dec)

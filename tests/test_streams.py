@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from conftest import SMALL
 from halyard.plans import experiments as ex
-from halyard.plans.experiment_streams import incremental_experiment_metrics
+from halyard.plans.experiment_streams import experiment_stream_decisions, incremental_experiment_metrics
 from halyard.streaming.experiment_totals import latest_snapshot, run_totals_stream
 
 
@@ -86,3 +86,8 @@ def _many_files(spark, folder) -> str:
 def test_totals_of_a_table_of_many_files(spark, tmp_path):
     got = incremental_experiment_metrics(spark, _many_files(spark, tmp_path))
     assert _rows(got) == _rows(incremental_experiment_metrics(spark, SMALL))
+
+
+def test_decisions_on_a_table_of_many_files(spark, tmp_path):
+    got = experiment_stream_decisions(spark, _many_files(spark, tmp_path)).collect()
+    assert len(got) > 0 and sorted(got) == sorted(experiment_stream_decisions(spark, SMALL).collect())
