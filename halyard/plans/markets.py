@@ -2,9 +2,8 @@
 
 A ticker's series holds one row per trading day once redelivered copies are
 dropped, so per-ticker windows and per-ticker model fits work on groups
-bounded by the calendar, not by the size of the table. The covariance is a
-self-join on date (each date holds at most one row per ticker) with partial
-aggregation per pair. The portfolio search draws its weights from a hash of
+bounded by the calendar, not by the size of the table. Covariances are
+products of blocks of tickers. The portfolio search draws its weights from a hash of
 (candidate, ticker, seed), so every candidate is reproducible and the
 search is spread over ``spark.range`` partitions.
 """
@@ -15,12 +14,17 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from halyard.operators.sparse_rows import Rows, rows_of
+from halyard.session import stored
 from halyard.sources.tables import read_table
 
 HORIZON = 30
+BLOCK_TICKERS = 1024  # tickers on each side of a block of covariances
+COVARIANCES = pa.schema({"ticker_a": pa.string(), "ticker_b": pa.string(), "n": pa.int64(), "cov": pa.float64()})
 INTERVAL_Z = 1.2815515655446004  # standard normal 0.9 quantile: 80% bounds
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -52,19 +56,57 @@ def returns_of(prices: DataFrame) -> DataFrame:
         "ticker", "date", "prev_date", (F.col("close") / F.col("_prev") - 1).alias("return"))
 
 
+def _filled(rows: Rows, columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sparse rows as a matrix over sorted ``columns``, and where it has values."""
+    at = rows.row() * len(columns) + np.searchsorted(columns, rows.col)
+    shape, size = (len(rows.id), len(columns)), len(rows.id) * len(columns)
+    return np.bincount(at, rows.val, size).reshape(shape), (np.bincount(at, minlength=size) > 0).reshape(shape).astype(float)
+
+
+def _block_covariances(left: pa.Table, right: pa.Table, same: bool) -> pa.Table:
+    """Covariances of every series of one block with every one of another."""
+    if not left.num_rows or not right.num_rows:
+        return COVARIANCES.empty_table()
+    a, b = rows_of(left), rows_of(right)
+    days = np.union1d(a.col, b.col)
+    (ra, ha), (rb, hb) = _filled(a, days), _filled(b, days)
+    # a pair is undefined if either return is on a common date
+    odd = (~np.isfinite(ra)).astype(float) @ hb.T + ha @ (~np.isfinite(rb)).astype(float).T > 0
+    ra, rb = [np.where(np.isfinite(r), r, 0.0) for r in (ra, rb)]
+    # around each series' own mean, which changes no covariance but keeps its digits
+    ra, rb = [(r - r.sum(1, keepdims=True) / np.maximum(h.sum(1, keepdims=True), 1)) * h for r, h in ((ra, ha), (rb, hb))]
+    n = ha @ hb.T
+    with np.errstate(divide="ignore", invalid="ignore"):
+        cov = (ra @ rb.T - (ra @ hb.T) * (ha @ rb.T) / n) / (n - 1)
+    cov[odd] = np.nan
+    if same:
+        cov = np.triu(cov) + np.triu(cov, 1).T
+    i, j = np.nonzero(n)
+    first, second, n, cov = a.id[i], b.id[j], n[i, j].astype(np.int64), cov[i, j]
+    if not same:
+        first, second, n, cov = np.concatenate((first, second)), np.concatenate((second, first)), np.tile(n, 2), np.tile(cov, 2)
+    return pa.table({"ticker_a": pa.array(first, pa.string()), "ticker_b": pa.array(second, pa.string()), "n": n,
+                     "cov": pa.array(cov, mask=n < 2)})
+
+
 def covariance_of(returns: DataFrame, periods_per_year: float = 1.0) -> DataFrame:
     """Sample covariance over common dates for every ordered ticker pair.
-    Unordered pairs (a ≤ b) are aggregated once and mirrored."""
-    a = returns.select("date", F.col("ticker").alias("ticker_a"), F.col("return").alias("ra"))
-    b = returns.select("date", F.col("ticker").alias("ticker_b"), F.col("return").alias("rb"))
-    j = a.join(b, "date").where(F.col("ticker_a") <= F.col("ticker_b"))
-    g = j.groupBy("ticker_a", "ticker_b").agg(
-        F.count(F.lit(1)).alias("n"), F.covar_samp("ra", "rb").alias("_c"))
-    cov = F.when(F.col("n") >= 2, F.col("_c") * F.lit(float(periods_per_year)))
-    g = g.select("ticker_a", "ticker_b", F.col("n").cast("bigint"), cov.alias("cov"))
-    mirror = g.where(F.col("ticker_a") != F.col("ticker_b")).select(
-        F.col("ticker_b").alias("ticker_a"), F.col("ticker_a").alias("ticker_b"), "n", "cov")
-    return g.unionByName(mirror)
+    Tickers are dealt to blocks; a task takes two blocks and both orders of
+    their pairs."""
+    day = F.struct(F.unix_date("date").alias("d"), F.col("return").alias("r"))
+    series = stored(returns.where("ticker is not null and date is not null and `return` is not null")
+                    .groupBy(F.col("ticker").alias("id")).agg(F.collect_list(day).alias("s"))
+                    .select("id", F.col("s.d").alias("idx"), F.col("s.r").alias("val")), "returns")
+    tickers = series.count()
+    blocks = max(1, math.ceil(tickers / BLOCK_TICKERS), min(8, tickers // 32))
+    series = series.withColumn("own", F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int"))
+    left = series.select("id", "idx", "val", F.col("own").alias("a"), F.explode(F.sequence("own", F.lit(blocks - 1))).alias("b"))
+    # fresh column names, as the table meets itself
+    right = (series.select(*[F.col(c).alias(c) for c in series.columns])
+             .select("id", "idx", "val", F.explode(F.sequence(F.lit(0), F.col("own"))).alias("a"), F.col("own").alias("b")))
+    g = left.groupBy("a", "b").cogroup(right.groupBy("a", "b")).applyInArrow(
+        lambda key, x, y: _block_covariances(x, y, key[0].as_py() == key[1].as_py()), "ticker_a string, ticker_b string, n long, cov double")
+    return g.withColumn("cov", F.col("cov") * F.lit(float(periods_per_year)))
 
 
 def future_frame_of(series: DataFrame, periods: int = HORIZON) -> DataFrame:

@@ -77,3 +77,21 @@ def test_summary_rounding_and_expected_returns(spark):
     assert er.steps == 89 and er.expected_return > 0
     s = mk.forecast_summary_of(prices, fc).first()
     assert s.last_price == 69.0 and s.expected_price == pytest.approx(84.5, abs=0.6)
+
+
+def test_blocks_of_tickers_against_numpy(spark, monkeypatch):
+    monkeypatch.setattr(mk, "BLOCK_TICKERS", 4)
+    rng = np.random.default_rng(3)
+    r = np.where(rng.random((11, 40)) < 0.8, 5 + rng.normal(size=(11, 40)), np.nan)  # made-up returns, some dates missing
+    names = [f"T{i}" for i in range(11)]
+    rows = [(names[i], dt.date(1969, 12, 20) + dt.timedelta(days=d), float(r[i, d])) for i, d in zip(*np.nonzero(~np.isnan(r)))]
+    cov = mk.covariance_of(spark.createDataFrame(rows, "ticker string, date date, return double"), 2.0)
+    got = {(x.ticker_a, x.ticker_b): (x.n, x["cov"]) for x in cov.collect()}
+    assert len(got) == 121 == cov.count()
+    sigma = np.zeros((11, 11))
+    for i in range(11):
+        for j in range(11):
+            both = ~np.isnan(r[i] + r[j])
+            sigma[i, j] = 2 * np.cov(r[i, both], r[j, both])[0, 1]
+            assert got[names[i], names[j]] == (both.sum(), pytest.approx(sigma[i, j]))
+            assert got[names[i], names[j]] == got[names[j], names[i]]
