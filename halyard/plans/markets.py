@@ -2,8 +2,8 @@
 
 A ticker's series holds one row per trading day once redelivered copies are
 dropped, so per-ticker windows and per-ticker model fits work on groups
-bounded by the calendar, not by the size of the table. Covariances are
-products of blocks of tickers. The portfolio search draws its weights from a hash of
+bounded by the calendar, not by the size of the table. Covariances and
+portfolio variances are products of blocks of tickers. The portfolio search draws its weights from a hash of
 (candidate, ticker, seed), so every candidate is reproducible and the
 search is spread over ``spark.range`` partitions.
 """
@@ -25,6 +25,7 @@ from halyard.sources.tables import read_table
 HORIZON = 30
 BLOCK_TICKERS = 1024  # tickers on each side of a block of covariances
 COVARIANCES = pa.schema({"ticker_a": pa.string(), "ticker_b": pa.string(), "n": pa.int64(), "cov": pa.float64()})
+VARIANCES = pa.schema({"portfolio": pa.int64(), "_var": pa.float64()})
 INTERVAL_Z = 1.2815515655446004  # standard normal 0.9 quantile: 80% bounds
 N_CHANGEPOINTS = 25
 CHANGEPOINT_RANGE = 0.8
@@ -224,22 +225,52 @@ def forecast_summary_of(prices: DataFrame, forecasts: DataFrame,
 
 # ---------------------------------------------------------------- portfolios
 
+def _block_variances(cov: pa.Table, weights: pa.Table) -> pa.Table:
+    """Each portfolio's part of wᵀΣw from one block of covariances."""
+    if not cov.num_rows or not weights.num_rows:
+        return VARIANCES.empty_table()
+    rows = rows_of(weights)
+    portfolios, names = np.unique(rows.col), pd.Index(rows.id)
+    w, held = _filled(rows, portfolios)
+    a, b = names.get_indexer(cov["ticker_a"].to_pandas()), names.get_indexer(cov["ticker_b"].to_pandas())
+    known = (a >= 0) & (b >= 0)
+    (ua, a), (ub, b) = np.unique(a[known], return_inverse=True), np.unique(b[known], return_inverse=True)
+    at, size = a * len(ub) + b, len(ua) * len(ub)
+    sigma = np.bincount(at, cov["cov"].to_numpy()[known], size).reshape(len(ua), len(ub))
+    given = (np.bincount(at, minlength=size) > 0).reshape(sigma.shape).astype(float)
+    part = ((sigma.T @ w[ua]) * w[ub]).sum(0)
+    met = ((given.T @ held[ua]) * held[ub]).sum(0) > 0
+    return pa.table({"portfolio": portfolios[met].astype(np.int64), "_var": part[met]})
+
+
+def _variances(weights: DataFrame, cov: DataFrame) -> DataFrame:
+    """wᵀΣw per portfolio. The covariances are cut into blocks of tickers; each
+    block meets the weights of its tickers, one row a ticker."""
+    blocks = max(1, math.ceil(weights.select("ticker").distinct().count() / BLOCK_TICKERS))
+
+    def block(ticker: str) -> F.Column:
+        return F.pmod(F.xxhash64(ticker), F.lit(blocks)).cast("int")
+
+    held = (weights.groupBy(F.col("ticker").alias("id")).agg(F.collect_list(F.struct("portfolio", "weight")).alias("s"))
+            .select("id", F.col("s.portfolio").alias("idx"), F.col("s.weight").alias("val"), block("id").alias("own")))
+    every = F.sequence(F.lit(0), F.lit(blocks - 1))
+    pairs = F.array_distinct(F.concat(F.transform(every, lambda o: F.struct(F.col("own").alias("a"), o.alias("b"))),
+                                      F.transform(every, lambda o: F.struct(o.alias("a"), F.col("own").alias("b")))))
+    held = held.select("id", "idx", "val", F.explode(pairs).alias("p")).select("id", "idx", "val", "p.a", "p.b")
+    c = cov.select("ticker_a", "ticker_b", F.coalesce("cov", F.lit(0.0)).alias("cov"), block("ticker_a").alias("a"), block("ticker_b").alias("b"))
+    return (c.groupBy("a", "b").cogroup(held.groupBy("a", "b")).applyInArrow(_block_variances, "portfolio long, _var double")
+            .groupBy("portfolio").agg(F.sum("_var").alias("_var")))
+
+
 def portfolio_stats(weights: DataFrame, mu: DataFrame, cov: DataFrame,
                     risk_free: float = 0.01) -> DataFrame:
     """Per portfolio id: return w·μ, volatility sqrt(wᵀΣw) and Sharpe ratio
     (0 at zero volatility). ``weights`` is (portfolio, ticker, weight);
-    missing covariances count as 0. Pure joins and aggregates."""
+    missing covariances count as 0."""
     w = weights.join(mu.select("ticker", "expected_return"), "ticker")
     ret = w.groupBy("portfolio").agg(
         F.sum(F.col("weight") * F.col("expected_return")).alias("expected_return"))
-    wa = weights.select("portfolio", F.col("ticker").alias("ticker_a"), F.col("weight").alias("wa"))
-    wb = weights.select("portfolio", F.col("ticker").alias("ticker_b"), F.col("weight").alias("wb"))
-    c = cov.select("ticker_a", "ticker_b", F.coalesce("cov", F.lit(0.0)).alias("cov"))
-    # (w_a · Σ_ab) summed per (portfolio, b), then dotted with w_b
-    sw = wa.join(c, "ticker_a").groupBy("portfolio", "ticker_b").agg(
-        F.sum(F.col("wa") * F.col("cov")).alias("_s"))
-    var = sw.join(wb, ["portfolio", "ticker_b"]).groupBy("portfolio").agg(
-        F.sum(F.col("_s") * F.col("wb")).alias("_var"))
+    var = _variances(weights, cov)
     out = ret.join(var, "portfolio")
     vol = F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))
     return out.select("portfolio", "expected_return", vol.alias("volatility"),
@@ -329,7 +360,7 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Equal weights over every ticker with an expected return."""
     p = _prices(spark, data_dir)
-    mu = expected_returns_of(forecasts_of(prepare_series(p)))
+    mu = stored(expected_returns_of(forecasts_of(prepare_series(p))), "expected_returns")
     cov = covariance_of(returns_of(p))
     ones = mu.select(F.lit(0).cast("bigint").alias("portfolio"), "ticker")
     tot = ones.groupBy("portfolio").agg(F.count(F.lit(1)).alias("_k"))

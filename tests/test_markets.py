@@ -95,3 +95,8 @@ def test_blocks_of_tickers_against_numpy(spark, monkeypatch):
             sigma[i, j] = 2 * np.cov(r[i, both], r[j, both])[0, 1]
             assert got[names[i], names[j]] == (both.sum(), pytest.approx(sigma[i, j]))
             assert got[names[i], names[j]] == got[names[j], names[i]]
+    w = rng.random((3, 11))
+    weights = spark.createDataFrame([(p, names[i], float(w[p, i])) for p in range(3) for i in range(11)], "portfolio long, ticker string, weight double")
+    mu = spark.createDataFrame([(t, 0.1) for t in names], "ticker string, expected_return double")
+    stats = {x.portfolio: x.volatility for x in mk.portfolio_stats(weights, mu, cov).collect()}
+    assert stats == {p: pytest.approx(np.sqrt(w[p] @ sigma @ w[p])) for p in range(3)}
