@@ -301,13 +301,14 @@ def best_portfolio_of(spark: SparkSession, mu: DataFrame, cov: DataFrame, n: int
                       risk_free: float = 0.01, seed: int = 42) -> DataFrame:
     """Highest Sharpe ratio among n random candidates; the lowest candidate
     id wins ties. Weights are returned as a ticker → weight map."""
-    tickers = mu.select("ticker").distinct()
-    w = candidate_weights(spark, tickers, n, seed)
+    mu = stored(mu, "expected_returns")
+    w = stored(candidate_weights(spark, mu.select("ticker").distinct(), n, seed), "portfolios")
     stats = portfolio_stats(w, mu, cov, risk_free)
     best = stats.agg(F.max_by(F.struct("portfolio", "expected_return", "volatility",
                                        "sharpe_ratio"),
                               F.struct("sharpe_ratio", -F.col("portfolio"))).alias("b")
                      ).select("b.*")
+    best = stored(best, "portfolios")  # one row
     wm = w.join(best.select("portfolio"), "portfolio").groupBy("portfolio").agg(
         F.map_from_entries(F.sort_array(F.collect_list(F.struct("ticker", "weight"))))
         .alias("weights"))
