@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from halyard.operators.neighbours import nearest_neighbours
 from halyard.plans.news import STOP_WORDS, count_vectors, porter_stem, top_terms
+from halyard.session import stored
 from halyard.sources.tables import read_table
 
 
@@ -48,7 +49,7 @@ def recommendations_of(movies: DataFrame, credits: DataFrame, n: int = 5, max_fe
     term counts. Films without credits, overview, keywords or crew are left out."""
     movies = (movies.where("overview is not null and keywords is not null")
               .join(credits.where("crew is not null").select("movie_id"), "movie_id", "left_semi"))
-    counts = film_terms(item_tags_of(movies, credits))
+    counts = stored(film_terms(item_tags_of(movies, credits)), "film_terms")
     counts = counts.join(F.broadcast(top_terms(counts, max_features)), "term", "left_semi")  # at most max_features rows
     near = nearest_neighbours(count_vectors(counts), n, max_features, min_score=0.0, digits=9)
     titles = movies.select("movie_id", "title")
