@@ -84,7 +84,7 @@ def test_blocks_of_tickers_against_numpy(spark, monkeypatch):
     rng = np.random.default_rng(3)
     r = np.where(rng.random((11, 40)) < 0.8, 5 + rng.normal(size=(11, 40)), np.nan)  # made-up returns, some dates missing
     names = [f"T{i}" for i in range(11)]
-    rows = [(names[i], dt.date(1969, 12, 20) + dt.timedelta(days=d), float(r[i, d])) for i, d in zip(*np.nonzero(~np.isnan(r)))]
+    rows = [(names[i], dt.date(1969, 12, 20) + dt.timedelta(days=int(d)), float(r[i, d])) for i, d in zip(*np.nonzero(~np.isnan(r)))]
     cov = mk.covariance_of(spark.createDataFrame(rows, "ticker string, date date, return double"), 2.0)
     got = {(x.ticker_a, x.ticker_b): (x.n, x["cov"]) for x in cov.collect()}
     assert len(got) == 121 == cov.count()
