@@ -102,3 +102,11 @@ def test_classifier_learns_and_scores_raw_text(spark, tmp_path):
     assert diff < 1e-12
     empty = nw.score_with(model, spark.createDataFrame([(1, None)], "article_id long, text string"))
     assert empty.count() == 1
+
+
+def test_vocabulary_from_one_pass(spark):
+    news = _docs(spark, [(1, "Apple apple pie, the pie"), (2, "pie http://x.y tart"), (3, None), (4, "")])
+    counts = nw.term_counts_of(news, 3)
+    want = {r.term: r.idf for r in nw.idf_of(news, counts).collect()}
+    terms, idf = nw.fitted_vocabulary(news, 3)
+    assert terms == sorted(want) == ["apple", "apple apple", "pie"] and dict(zip(terms, idf)) == want
