@@ -9,7 +9,7 @@ from __future__ import annotations
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
@@ -19,7 +19,7 @@ from pyspark.ml.param.shared import HasInputCol, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, StringType
 
 from halyard.functions.porter import stem
@@ -39,9 +39,13 @@ def known_stem(word: str) -> str:
     return stem(word)
 
 
-@pandas_udf(ArrayType(StringType()))
-def stem_words(words: pd.Series) -> pd.Series:
-    return words.map(lambda ws: [known_stem(w) for w in ws])
+@arrow_udf(ArrayType(StringType()))
+def stem_words(words: pa.Array) -> pa.Array:
+    """Stems of lists of words. Each different word of a batch becomes a Python
+    string once; the lists themselves stay in Arrow."""
+    coded = words.values.dictionary_encode()
+    stems = pa.array([known_stem(w) for w in coded.dictionary.to_pylist()], pa.string())
+    return pa.ListArray.from_arrays(words.offsets, stems.take(coded.indices))
 
 
 class StemmedWords(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):

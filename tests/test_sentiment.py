@@ -1,8 +1,9 @@
+import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from halyard.plans.news import score_with
-from halyard.plans.sentiment import train_sentiment
+from halyard.plans.sentiment import stem_words, train_sentiment
 
 
 def test_learns_stems_and_saves_word_preparation(spark, tmp_path):
@@ -23,3 +24,8 @@ def test_learns_stems_and_saves_word_preparation(spark, tmp_path):
     # inflections that no training post has
     fresh = spark.createDataFrame([(1, "LOVE!"), (2, "hate...")], "article_id long, text string")
     assert {r.article_id: r.predicted for r in score_with(model, fresh).collect()} == {1: 1, 2: 0}
+
+
+def test_stems_stay_in_arrow():
+    posts = pa.array([["skipped"], ["loved", "films"], [], ["loving"]], pa.list_(pa.string()))
+    assert stem_words.func(posts[1:]).to_pylist() == [["love", "film"], [], ["love"]]
