@@ -4,7 +4,11 @@ A change reads the current version and writes the next one into a folder of its
 own; only when that is complete does an entry in the table's log make it current.
 Readers of an older version are never disturbed, a failed change leaves the table
 as it was, and the log knows which deliveries have been applied. One writer at a
-time; every version is a full copy.
+time.
+
+A version is a full copy, or only the rows that a delivery inserted or updated by
+key. Readers put the latter together with the last full copy before them. Deliver
+``lambda table: table`` now and then to store a full copy again.
 """
 
 from __future__ import annotations
@@ -13,7 +17,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from halyard.session import path_exists
@@ -30,13 +34,48 @@ def _log(spark: SparkSession, root: str) -> list[tuple[int, str, str]]:
     return sorted((int(n), data, unquote(delivery)) for n, data, delivery in entries)
 
 
+def _history(spark: SparkSession, root: str, version: int | None = None) -> tuple[DataFrame | None, DataFrame | None, str]:
+    """A version's rows as each was first stored, the updates of them since the
+    last full copy with the number of their version, and the key of the updates."""
+    folders = {n: data for n, data, _ in _log(spark, root)}
+    if not folders:
+        return None, None, ""
+    last = full = version or max(folders)
+    while "+" in folders[full]:
+        full -= 1
+    paths = [f"{root.rstrip('/')}/data/{folders[n]}" for n in range(full, last + 1)]
+    rows = spark.read.parquet(paths[0])
+    if full == last:
+        return rows, None, ""
+    changes = spark.read.parquet(*paths[1:])
+    inserted = changes.where("_version is null").drop("_version")
+    return rows.unionByName(inserted), changes.where("_version is not null"), unquote(folders[last].split("+")[1])
+
+
 def read_version(spark: SparkSession, root: str, version: int | None = None) -> DataFrame | None:
     """The current version, or an older one by its number (from 1); None
     if there is none yet."""
-    folders = {n: data for n, data, _ in _log(spark, root)}
-    if not folders:
-        return None
-    return spark.read.parquet(f"{root.rstrip('/')}/data/{folders[version or max(folders)]}")
+    rows, updates, key = _history(spark, root, version)
+    if updates is None:
+        return rows
+    nth = F.row_number().over(Window.partitionBy(key).orderBy(F.desc("_version")))
+    return upserted(rows, updates.withColumn("_nth", nth).where("_nth = 1").drop("_nth", "_version"), key)
+
+
+def _applied(log: list[tuple[int, str, str]], delivery: str) -> bool:
+    return any(done == delivery for _, _, done in log)
+
+
+def _next_number(log: list[tuple[int, str, str]]) -> int:
+    return log[-1][0] + 1 if log else 1
+
+
+def _add_version(spark: SparkSession, root: str, number: int, delivery: str, rows: DataFrame, key: str = "") -> None:
+    """Write the rows, then log them; with a ``key`` they are changes only."""
+    data = uuid.uuid4().hex + (f"+{quote(key, safe='')}" if key else "")
+    rows.write.parquet(f"{root.rstrip('/')}/data/{data}")
+    entry = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/log/{number:09d}@{data}@{quote(delivery, safe='')}")
+    entry.getFileSystem(spark._jsc.hadoopConfiguration()).create(entry, False).close()
 
 
 def apply_delivery(spark: SparkSession, root: str, delivery: str,
@@ -46,13 +85,36 @@ def apply_delivery(spark: SparkSession, root: str, delivery: str,
     ``delivery`` names what is applied; a name that was applied before changes
     nothing. Returns whether a version was written."""
     log = _log(spark, root)
-    if any(done == delivery for _, _, done in log):
+    if _applied(log, delivery):
         return False
-    data = uuid.uuid4().hex
-    change(read_version(spark, root)).write.parquet(f"{root.rstrip('/')}/data/{data}")
-    number = log[-1][0] + 1 if log else 1
-    entry = spark._jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/log/{number:09d}@{data}@{quote(delivery, safe='')}")
-    entry.getFileSystem(spark._jsc.hadoopConfiguration()).create(entry, False).close()
+    _add_version(spark, root, _next_number(log), delivery, change(read_version(spark, root)))
+    return True
+
+
+def merge_delivery(spark: SparkSession, root: str, delivery: str, batch: DataFrame, key: str,
+                   insert: Callable[[DataFrame, int], DataFrame], keep: Sequence[str] = ()) -> bool:
+    """Insert the rows of ``batch``, or update those whose key is there, and store
+    no other rows than these. ``batch`` must hold each key once.
+
+    ``insert(new rows, rows in the table)`` gives new rows the columns in ``keep``,
+    which updates leave as they are. Deliveries count once, as in
+    :func:`apply_delivery`."""
+    log = _log(spark, root)
+    if _applied(log, delivery):
+        return False
+    rows, _, _ = _history(spark, root)
+    number = _next_number(log)
+    if rows is None:
+        _add_version(spark, root, number, delivery, insert(batch, 0))
+        return True
+    there = rows.select(key, *keep, F.lit(True).alias("_there"))
+    batch = batch.join(there, key, "left").cache()
+    try:
+        new = insert(batch.where("_there is null").drop("_there", *keep), rows.count())
+        known = batch.where("_there").select(*rows.columns, F.lit(number).alias("_version"))
+        _add_version(spark, root, number, delivery, known.unionByName(new.withColumn("_version", F.lit(None).cast("int"))), key)
+    finally:
+        batch.unpersist()
     return True
 
 

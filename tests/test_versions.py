@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from halyard.plans.claims import register_claims
 from halyard.sources.tables import SCHEMAS
-from halyard.sources.versions import apply_delivery, read_version, upserted
+from halyard.sources.versions import apply_delivery, merge_delivery, read_version, upserted
 
 DAY = dt.datetime(2024, 1, 1)
 
@@ -36,6 +36,29 @@ def test_register(spark, tmp_path):
     assert len(numbers(before)) == 3 and before.count() == read_version(spark, path, 1).count()
 
 
+def test_delivery_stores_only_its_own_rows(spark, tmp_path):
+    path, schema = str(tmp_path / "register"), SCHEMAS["claims"]
+    register_claims(spark, path, "all", spark.createDataFrame([claim(i, i) for i in range(50)], schema))
+    for n, status in enumerate(["seen", "approved", "closed"]):
+        register_claims(spark, path, status, spark.createDataFrame([claim(7, 7, status), claim(100 + n, 60)], schema))
+    sizes = sorted(spark.read.parquet(str(folder)).count() for folder in (tmp_path / "register" / "data").iterdir())
+    assert sizes == [2, 2, 2, 50]
+    got = numbers(read_version(spark, path))
+    assert len(got) == 53 and got["c7"] == ("CLM0008", "closed", None) and got["c102"] == ("CLM0053", "submitted", None)
+    assert numbers(read_version(spark, path, 2))["c7"][1] == "seen"
+
+
+def test_merging_goes_on_after_a_full_copy(spark, tmp_path):
+    path = str(tmp_path / "table")
+    rows = lambda *pairs: spark.createDataFrame(pairs, "id int, name string")
+    merge = lambda name, batch: merge_delivery(spark, path, name, batch, "id", lambda new, there: new)
+    assert merge("1", rows((1, "a"), (2, "b"))) and merge("2", rows((2, "c"), (3, None)))
+    assert apply_delivery(spark, path, "copy", lambda table: table)
+    assert merge("3", rows((3, "d"), (None, "e"))) and merge("4", rows((1, None), (None, "f"))) and not merge("2", rows((9, "x")))
+    assert sorted(map(tuple, read_version(spark, path).collect()), key=str) == [
+        (1, None), (2, "c"), (3, "d"), (None, "e"), (None, "f")]
+
+
 def test_failed_change_leaves_the_table(spark, tmp_path):
     path = str(tmp_path / "table")
     assert read_version(spark, path) is None
