@@ -4,13 +4,12 @@ survival model."""
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import MultilayerPerceptronClassifier
 from pyspark.ml.feature import StandardScaler, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from halyard.operators.evaluation import classification_report
+from halyard.operators.networks import fit_network
 from halyard.operators.quantiles import exact_quantiles
 from halyard.operators.ranking import seeded_row_number
 from halyard.session import fresh_path
@@ -79,13 +78,15 @@ def survival_model_of(table: DataFrame, report_path: str, hidden=(512, 256, 128)
             columns.append(F.coalesce((F.col(c) == level).cast("double"), F.lit(0.0)).alias(f"_{c}_{len(columns)}"))
     wide = rows.select("passenger_id", "split", "survived", *columns).cache()
     inputs = [c for c in wide.columns if c.startswith("_")]
-    model = Pipeline(stages=[
+    train = wide.where("split = 'train'")
+    scaling = Pipeline(stages=[
         VectorAssembler(inputCols=inputs, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="features", withMean=True, withStd=True),
-        MultilayerPerceptronClassifier(labelCol="survived", layers=[len(inputs), *hidden, 2], maxIter=60, seed=seed),
-    ]).fit(wide.where("split = 'train'"))
-    p = vector_to_array("probability")[1]
-    scored = model.transform(wide).select("passenger_id", "split", "survived", p.alias("probability"),
+    ]).fit(train)
+    counted = train.groupBy("survived", *inputs).agg(F.count(F.lit(1)).alias("passengers"))
+    probabilities = fit_network(scaling.transform(counted), "survived", "passengers", hidden, steps=60, seed=seed)
+    p = probabilities("features")[1]
+    scored = scaling.transform(wide).select("passenger_id", "split", "survived", p.alias("probability"),
                                           (p > 0.5).cast("int").alias("predicted"))
     classification_report(scored.where("split = 'test'").select(
         F.col("survived").alias("label"), F.col("predicted").alias("prediction"))).write.parquet(report_path)
