@@ -19,6 +19,7 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from halyard.session import path_exists
 
@@ -47,7 +48,7 @@ def _history(spark: SparkSession, root: str, version: int | None = None) -> tupl
     rows = spark.read.parquet(paths[0])
     if full == last:
         return rows, None, ""
-    changes = spark.read.parquet(*paths[1:])
+    changes = spark.read.schema(StructType([*rows.schema, StructField("_version", IntegerType())])).parquet(*paths[1:])
     inserted = changes.where("_version is null").drop("_version")
     return rows.unionByName(inserted), changes.where("_version is not null"), unquote(folders[last].split("+")[1])
 
