@@ -20,6 +20,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql.functions import pandas_udf
 
 
+def fourier_features(x: np.ndarray, gamma: float = 1.0, size: int = 256, seed: int = 7) -> np.ndarray:
+    """Random features of the rows whose dot products approximate exp(-gamma |x - y|²)."""
+    rng = np.random.default_rng(seed)
+    turn = rng.uniform(0, 2 * np.pi, size)
+    directions = rng.normal(0, np.sqrt(2 * gamma), (x.shape[1], size))
+    return float(np.sqrt(2 / size)) * np.cos(x @ directions.astype(x.dtype) + turn.astype(x.dtype))
+
+
+def squares_and_products(x: np.ndarray) -> np.ndarray:
+    """The columns and the products of any two of them, each with itself included."""
+    i, j = np.triu_indices(x.shape[1])
+    columns = np.ascontiguousarray(x.T)  # whole columns multiply several times faster
+    return np.vstack((columns, columns[i] * columns[j])).T
+
+
 class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, HasSeed, DefaultParamsReadable, DefaultParamsWritable):
     """Features whose dot products approximate exp(-gamma |x - y|²).
 
@@ -41,10 +56,7 @@ class RandomFourierFeatures(Transformer, HasInputCol, HasOutputCol, HasSeed, Def
         @pandas_udf("array<double>")
         def mapped(rows: pd.Series) -> pd.Series:
             x = np.vstack(rows.to_numpy()) if len(rows) else np.zeros((0, 1))
-            rng = np.random.default_rng(seed)
-            turn = rng.uniform(0, 2 * np.pi, size)
-            directions = rng.normal(0, np.sqrt(2 * gamma), (x.shape[1], size))
-            return pd.Series(list(np.sqrt(2 / size) * np.cos(x @ directions + turn)))
+            return pd.Series(list(fourier_features(x, gamma, size, seed)))
 
         return dataset.withColumn(self.getOutputCol(), array_to_vector(mapped(vector_to_array(self.getInputCol()))))
 

@@ -7,18 +7,15 @@ than the distinct rows do. Tasks compute the gradients with numpy and Spark adds
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
-from itertools import islice
+from collections.abc import Callable, Generator, Iterable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark import StorageLevel
+from pyspark import RDD, StorageLevel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BLOCK_ROWS = 8192
-
 
 def _layers(weights: np.ndarray, sizes: list[int]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Matrix and offsets of each layer, cut from one vector."""
@@ -51,11 +48,10 @@ def _loss_and_gradient(weights: np.ndarray, sizes: list[int], x: np.ndarray, y:
     return np.concatenate([[loss], *parts])
 
 
-def minimise(f: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray, steps: int,
-             memory: int = 10, tol: float = 1e-6) -> np.ndarray:
-    """L-BFGS with step halving; ``f`` gives a value and its gradient. Ends early
-    when a step gains less than ``tol`` of the value."""
-    value, slope = f(x)
+def _descent(x: np.ndarray, steps: int, memory: int = 10, tol: float = 1e-6) -> Generator[np.ndarray, tuple[float, np.ndarray], np.ndarray]:
+    """L-BFGS with step halving: yields points and is sent the value and the gradient
+    there. Ends early when a step gains less than ``tol`` of the value."""
+    value, slope = yield x
     pairs: list[tuple[np.ndarray, np.ndarray]] = []
     for _ in range(steps):
         way, shares = slope.copy(), []
@@ -66,12 +62,12 @@ def minimise(f: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray,
         for (s, y), share in zip(pairs, reversed(shares)):
             way += s * (share - y @ way / (s @ y))
         length = 1.0
-        new, new_slope = f(x - way)
+        new, new_slope = yield x - way
         while not new <= value - 1e-4 * length * (slope @ way):
             length /= 2
             if length < 1e-6:
                 return x
-            new, new_slope = f(x - length * way)
+            new, new_slope = yield x - length * way
         s, y = -length * way, new_slope - slope
         if s @ y > 1e-12:
             pairs = [*pairs, (s, y)][-memory:]
@@ -81,31 +77,58 @@ def minimise(f: Callable[[np.ndarray], tuple[float, np.ndarray]], x: np.ndarray,
     return x
 
 
+def minimise_all(f: Callable[[dict], dict], starts: dict, steps: int) -> dict:
+    """The lowest point found from each start. ``f`` takes one point of every search
+    that still runs and gives a value and its gradient for each, so that all
+    searches share the passes over the data."""
+    searches = {key: _descent(x, steps) for key, x in starts.items()}
+    points, ends = {key: next(search) for key, search in searches.items()}, {}
+    while points:
+        found, points = f(points), {}
+        for key, value_and_slope in found.items():
+            try:
+                points[key] = searches[key].send(value_and_slope)
+            except StopIteration as end:
+                ends[key] = end.value
+    return ends
+
+
+def matrix_blocks(rows: DataFrame) -> RDD:
+    """The rows as numpy matrices, one for each batch of them: the vectors in the
+    first column, then the numbers in the others."""
+    vectors, *numbers = rows.columns
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                block = np.column_stack((np.vstack(pdf[vectors].to_numpy()), pdf[numbers].to_numpy(dtype=float)))
+                yield pd.DataFrame({"block": [block.tobytes()], "width": [block.shape[1]]})
+
+    packed = rows.withColumn(vectors, vector_to_array(vectors)).mapInPandas(pack, "block binary, width int")
+    return packed.rdd.map(lambda r: np.frombuffer(r["block"]).reshape(-1, r["width"]))
+
+
 def fit_network(rows: DataFrame, label: str, count: str, hidden: Iterable[int], classes: int = 2,
                 steps: int = 60, seed: int = 42) -> Callable[[str], Column]:
     """Train on the vectors in ``features`` and the classes 0, 1, … in ``label``, each
     row standing for ``count`` rows. Returns what gives the class probabilities
     (an array) of a column of vectors."""
-    def blocks(part: Iterator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        while block := list(islice(part, BLOCK_ROWS)):
-            x, y, n = zip(*block)
-            yield np.array(x), np.array(y, dtype=int), np.array(n, dtype=float)
-
     context = rows.sparkSession.sparkContext
-    data = rows.select(vector_to_array("features"), label, count).rdd.mapPartitions(blocks).persist(StorageLevel.MEMORY_AND_DISK)
+    data = (matrix_blocks(rows.select("features", label, count)).map(lambda b: (b[:, :-2], b[:, -2].astype(int), b[:, -1]))
+            .persist(StorageLevel.MEMORY_AND_DISK))
     width, total = data.map(lambda b: (b[0].shape[1], b[2].sum())).reduce(lambda a, b: (a[0], a[1] + b[1]))
     sizes = [width, *hidden, classes]
 
-    def mean_loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
-        sent = context.broadcast(weights)
+    def mean_loss(points: dict) -> dict:
+        sent = context.broadcast(points["network"])
         both = data.map(lambda b: _loss_and_gradient(sent.value, sizes, *b)).treeReduce(np.add) / total
         sent.unpersist()
-        return both[0], both[1:]
+        return {"network": (both[0], both[1:])}
 
     rng = np.random.default_rng(seed)
     start = [np.vstack([rng.uniform(-1, 1, (n, m)) * 4 * np.sqrt(6 / (n + m)), np.zeros((1, m))]).ravel()
              for n, m in zip(sizes, sizes[1:])]
-    weights = context.broadcast(minimise(mean_loss, np.concatenate(start), steps))
+    weights = context.broadcast(minimise_all(mean_loss, {"network": np.concatenate(start)}, steps)["network"])
     data.unpersist()
 
     @F.pandas_udf("array<double>")

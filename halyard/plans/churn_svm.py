@@ -1,11 +1,12 @@
 """Support-vector churn classifiers with linear, radial and polynomial kernels.
 
 The kernels are feature maps ahead of a linear classifier. Each fold's rows are
-scaled and balanced once and then serve all candidates.
+scaled and balanced once; then all candidates are fitted in the same passes.
 """
 
 from __future__ import annotations
 
+from pyspark import RDD, StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.feature import MinMaxScaler, PolynomialExpansion
@@ -13,19 +14,24 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from halyard.operators.kernels import RandomFourierFeatures, ResampledPipeline
+from halyard.operators.kernels import RandomFourierFeatures, ResampledPipeline, fourier_features, squares_and_products
+from halyard.operators.margins import margin_accuracies
+from halyard.operators.networks import matrix_blocks
 from halyard.plans.churn_models import (K_FOLDS, LABEL, category_levels, encoder_stages, feature_names, folded_table, in_parallel,
                                         sized, smote)
 from halyard.session import fresh_path
 
 KERNELS = ("linear", "rbf", "poly")
 PENALTIES = (0.01, 0.1, 0.5, 1.0)
+RADIAL = {"gamma": 1.0, "size": 128}
+# what kernel_stages maps vectors to, for blocks of rows
+KERNEL_MAPS = {"linear": lambda x: x, "rbf": lambda x: fourier_features(x, **RADIAL), "poly": squares_and_products}
 
 
 def kernel_stages(kernel: str, c: float, rows: int) -> list:
     """Feature map and classifier on the vectors in ``scaled``; ``c`` weighs
     the errors of ``rows`` training rows against the margin."""
-    maps = {"linear": [], "rbf": [RandomFourierFeatures(inputCol="scaled", outputCol="mapped", gamma=1.0, size=128)],
+    maps = {"linear": [], "rbf": [RandomFourierFeatures(inputCol="scaled", outputCol="mapped", **RADIAL)],
             "poly": [PolynomialExpansion(degree=2, inputCol="scaled", outputCol="mapped")]}[kernel]
     return [*maps, LinearSVC(featuresCol="mapped" if maps else "scaled", labelCol=LABEL, regParam=1 / (c * max(rows, 1)), maxIter=30)]
 
@@ -41,31 +47,29 @@ def balanced(scaled: DataFrame) -> DataFrame:
     return smote(rows, features="x", size=size).select(LABEL, array_to_vector("features").alias("scaled"))
 
 
-def class_accuracy(scored: DataFrame) -> float:
-    """Share of right predictions, averaged over the classes."""
-    right = scored.groupBy(LABEL).agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("double")).alias("a"))
-    return right.agg(F.avg("a")).first()[0] or 0.0
-
-
 def compare_kernels(train: DataFrame, folds: int = K_FOLDS) -> list[tuple[str, float, float]]:
     """Kernel, c and mean accuracy over the folds of every candidate, best
     first. Nothing is fitted on the rows that judge it."""
-    candidates = [(k, c) for k in KERNELS for c in PENALTIES]
     stages = scaling(train)
 
-    def judge(fold: int) -> list[float]:
+    def prepared(fold: int) -> list[RDD]:
         own = train.where(F.col("fold") != fold)
         scaler = Pipeline(stages=stages).fit(own)
-        (rows, n), (held, _) = sized(balanced(scaler.transform(own))), sized(scaler.transform(train.where(F.col("fold") == fold)))
-        try:
-            return in_parallel([lambda k=k, c=c: class_accuracy(Pipeline(stages=kernel_stages(k, c, n)).fit(rows).transform(held))
-                                for k, c in candidates], workers=6)
-        finally:
+        out = []
+        for rows in (balanced(scaler.transform(own)), scaler.transform(train.where(F.col("fold") == fold))):
+            rows, _ = sized(rows.select("scaled", LABEL))
+            out.append(matrix_blocks(rows).map(lambda block: (fold, block)).persist(StorageLevel.MEMORY_AND_DISK))
+            out[-1].count()
             rows.unpersist()
-            held.unpersist()
-
-    by_fold = in_parallel([lambda f=f: judge(f) for f in range(folds)], workers=2)
-    return sorted(((k, c, sum(a) / folds) for (k, c), a in zip(candidates, zip(*by_fold))), key=lambda r: (-r[2], r[1], r[0]))
+        return out
+
+    rows, held = zip(*in_parallel([lambda f=f: prepared(f) for f in range(folds)]))
+    context = train.sparkSession.sparkContext
+    accuracies = margin_accuracies(context.union(list(rows)), context.union(list(held)), {k: KERNEL_MAPS[k] for k in KERNELS}, PENALTIES)
+    for part in (*rows, *held):
+        part.unpersist()
+    return sorted(((k, c, sum(accuracies.get((f, k, c), 0.0) for f in range(folds)) / folds) for k in KERNELS for c in PENALTIES),
+                  key=lambda r: (-r[2], r[1], r[0]))
 
 
 def kernel_svm_of(table: DataFrame, out: str) -> DataFrame:
