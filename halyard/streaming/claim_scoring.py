claim_stream_scoring: count recent claims for many policies in one Python call

Symptom: scoring claims on arrival spent most of its CPU time in Python: 6419 of 7240 seconds per GB of input.
Evidence: Spark called Python once for every policy with new claims, and the stage that counts recent claims took 93 of the run's task seconds for 100,000 claims.
Fix: policies share their state in 4096 buckets, so one call counts for many of them; claims without a policy are spread instead of meeting in one group. The state is laid out anew, so a checkpoint written before this change cannot be continued.
Effect: at 1 GB of input CPU 1998 -> 883 s, shuffle 1.30 -> 1.31 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 11 -> 5 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 8307 -> 1647 s, shuffle 8.88 -> 8.91 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 6.29 GB, longest task 63 -> 7 s, peak JVM execution memory of a task 173 -> 173 MB; with hot keys, at 1 GB of input CPU 1782 -> 962 s, shuffle 1.29 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 177 -> 177 MB.

@@ -6,6 +6,10 @@ reads earlier claims again, and what a policy's state holds does not grow with
 time. On a stream that runs all the time, a policy without claims for 30 days
 loses its state; runs that end when all files are read keep it.
 
+Policies share their state in ``BUCKETS`` buckets, since Spark calls Python once
+for each key with new claims, which takes longer than counting the claims of
+hundreds of policies. The number of buckets is fixed for the life of a checkpoint.
+
 Each micro-batch is then checked against the stored policies and vehicles: claims
 whose policy or vehicle is missing go to the rejected output, the others are
 scored with the fraud rules. Every table is written into the partition of its
@@ -28,6 +32,7 @@ from halyard.plans.fraud import WINDOW_DAYS, claim_features_of, reference_failur
 from halyard.sources.tables import SCHEMAS
 from halyard.streaming.experiment_totals import use_rocksdb
 
+BUCKETS = 4096
 _COUNTED = "claim_id string, policy_id string, claim_amount long, submitted_at timestamp_ntz, recent_claims long"
 
 
@@ -45,15 +50,20 @@ def _count_recent(window: int, expire: bool):
             state.remove()
             return
         claims = pd.concat(chunks)
-        if key[0] is None:  # no policy, nothing to count
-            claims["recent_claims"] = 0
-        else:
-            earlier = np.frombuffer(state.get[0], np.int64) if state.exists else np.zeros(0, np.int64)
-            claims["recent_claims"], kept = recent_counts(earlier, claims["at"].to_numpy(), window)
-            state.update((kept.tobytes(),))
-            if expire:
-                state.setTimeoutDuration(window // 1000)
-        yield claims.drop(columns="at")
+        now = state.getCurrentProcessingTimeMs()
+        times, seen = state.get if state.exists else ({}, {})
+        if expire:
+            seen = {policy: last for policy, last in seen.items() if last > now - window // 1000}
+            times = {policy: times[policy] for policy in seen}
+        at, recent = claims["at"].to_numpy(), np.zeros(len(claims), np.int64)
+        for policy, rows in claims.groupby("policy_id").indices.items():  # no policy, nothing to count
+            earlier = np.frombuffer(times.get(policy, b""), np.int64)
+            recent[rows], kept = recent_counts(earlier, at[rows], window)
+            times[policy], seen[policy] = kept.astype(np.int64).tobytes(), now
+        state.update((times, seen))
+        if expire:
+            state.setTimeoutDuration(window // 1000)
+        yield claims.assign(recent_claims=recent).drop(columns=["at", "bucket"])
     return run
 
 
@@ -63,9 +73,10 @@ def with_recent_claims(stream: DataFrame, days: int = WINDOW_DAYS, expire: bool
     of its policy may miss claims that have left the state by then. ``expire``
     drops the state of quiet policies; Spark then starts batches without new
     data, so a query with it never ends by itself."""
-    return (stream.select("claim_id", "policy_id", "claim_amount", "submitted_at", micros("submitted_at").alias("at"))
-            .groupBy("policy_id").applyInPandasWithState(
-                _count_recent(days * DAY_US, expire), _COUNTED, "times binary", "append",
+    bucket = F.pmod(F.xxhash64(F.coalesce("policy_id", "claim_id")), F.lit(BUCKETS)).alias("bucket")
+    return (stream.select("claim_id", "policy_id", "claim_amount", "submitted_at", micros("submitted_at").alias("at"), bucket)
+            .groupBy("bucket").applyInPandasWithState(
+                _count_recent(days * DAY_US, expire), _COUNTED, "times map<string, binary>, seen map<string, long>", "append",
                 "ProcessingTimeTimeout" if expire else "NoTimeout"))
 
 
