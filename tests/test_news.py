@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -110,3 +112,22 @@ def test_vocabulary_from_one_pass(spark):
     want = {r.term: r.idf for r in nw.idf_of(news, counts).collect()}
     terms, idf = nw.fitted_vocabulary(news, 3)
     assert terms == sorted(want) == ["apple", "apple apple", "pie"] and dict(zip(terms, idf)) == want
+
+
+def test_tasks_follow_the_articles(spark, monkeypatch):
+    monkeypatch.setattr(nw, "TASK_ARTICLES", 20)
+    news = spark.range(90).select(F.col("id").alias("article_id"), F.lit("cat dog").alias("text"))
+    assert nw.article_term_counts(news).rdd.getNumPartitions() == 5
+    assert nw.article_term_counts(news.limit(0)).collect() == []
+
+
+def test_tfidf_of_odd_rows(spark):
+    # one id comes twice, one is missing, and some texts have no terms
+    news = _docs(spark, [(1, "cat dog"), (1, "cat"), (2, "dog"), (None, "dog dog"), (3, None), (4, "!!"), (5, "the")])
+    got = {(r.article_id, r.term): r for r in nw.tfidf_of(news).collect()}
+    idf = {t: math.log(7 / (1 + n)) + 1 for t, n in {"cat": 1, "cat dog": 1, "dog": 3}.items()}
+    norm = math.sqrt((2 * idf["cat"]) ** 2 + idf["dog"] ** 2 + idf["cat dog"] ** 2)
+    want = {(1, "cat"): (2, 2 * idf["cat"] / norm), (1, "dog"): (1, idf["dog"] / norm),
+            (1, "cat dog"): (1, idf["cat dog"] / norm), (2, "dog"): (1, 1.0)}
+    assert got.keys() == want.keys()
+    assert all(got[k]["count"] == n and got[k].weight == pytest.approx(w) for k, (n, w) in want.items())
